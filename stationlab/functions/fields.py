@@ -40,7 +40,7 @@ def parse_signed(text: Column, spark_type: str = "int") -> Column:
 
 def parse_date(text: Column) -> Column:
     """Eight digits forming a real calendar date, else NULL (``19590230`` is NULL)."""
-    return F.when(text.rlike(EIGHT_DIGITS), F.try_to_date(text, F.lit(DATE_FORMAT)))
+    return F.when(text.rlike(EIGHT_DIGITS), F.try_to_date(text, DATE_FORMAT))
 
 
 def parse_field(line: str | Column, spec: FieldSpec) -> Column:

@@ -16,6 +16,13 @@ from stationlab.functions.fields import is_blank
 
 FORMATS = ("csv", "json", "parquet", "text")
 
+# What the CSV reader takes for NULL.  Spark writes NULL as an unquoted empty
+# field and '' as a quoted empty one ("").  Its reader would take both for
+# NULL, because both are compared with the null marker after parsing; with a
+# marker that never occurs in text, an unquoted empty field still reads as
+# NULL while "" reads back as ''.
+CSV_READ_NULL_MARKER = "\u0000"
+
 
 def read_records(spark: SparkSession, paths: str | Sequence[str], keep_blank: bool = False) -> DataFrame:
     """Archive text files as one ``line`` string per record.
@@ -40,7 +47,8 @@ def read_table(
     """Read a CSV, JSON or Parquet dataset.
 
     CSV is read with a declared schema, bound by position, and the same
-    ``header`` setting it was written with (default: no header line).  JSON
+    ``header`` setting it was written with (default: no header line); NULL
+    and '' stay apart (see ``CSV_READ_NULL_MARKER``).  JSON
     binds a given schema by name, or infers one.  Parquet trusts the schema in
     its files; a ``schema`` given for Parquet is applied by casting afterwards.
     """
@@ -50,6 +58,7 @@ def read_table(
     if fmt == "csv":
         if schema is None:
             raise ValueError("CSV needs a declared schema")
+        reader = reader.option("nullValue", options.get("nullValue", CSV_READ_NULL_MARKER))
         return reader.schema(schema).option("header", header).csv(path)
     if fmt == "json":
         return (reader.schema(schema) if schema is not None else reader).json(path)
@@ -73,6 +82,7 @@ def write_table(
     single_file: bool = False,
     partition_by: Sequence[str] = (),
     max_records_per_file: int | None = None,
+    min_parts: int | None = None,
     **options: str,
 ) -> None:
     """Save a table as CSV, JSON lines, Parquet or text.
@@ -81,11 +91,17 @@ def write_table(
     one task for the write only (``repartition(1)``), so the scan and the
     decoding upstream keep their parallelism; ``coalesce(1)`` would run them
     in one task as well.
+
+    ``min_parts`` asks for at least that many part files.  Input that
+    already arrives in that many splits (any large table) is written as it
+    is; only a smaller input is spread round-robin over ``min_parts`` tasks.
     """
     if fmt not in FORMATS:
         raise ValueError(f"unknown format {fmt!r}")
     if single_file:
         df = df.repartition(1)
+    elif min_parts is not None and df.rdd.getNumPartitions() < min_parts:
+        df = df.repartition(min_parts)
     writer = df.write.mode(mode).options(**options)
     if compression is not None:
         writer = writer.option("compression", compression)
