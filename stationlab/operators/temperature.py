@@ -38,11 +38,23 @@ def _valid_temp() -> Column:
 
 
 def _month_rows(df: DataFrame, month: int) -> DataFrame:
+    """Every ``month`` row, with ``temp`` NULL unless the temperature is valid."""
     return in_month(df, month).select(
         "WeatherStation", year_of().alias("Year"), _valid_temp().alias("temp")
     )
 
 
+def _valid_month_rows(df: DataFrame, month: int) -> DataFrame:
+    """Only the ``month`` rows with a valid temperature.
+
+    The screen compares the bare column with literals, so it reaches the
+    Parquet reader as pushed filters.
+    """
+    return in_month(df, month).where(valid_temperature()).select(
+        "WeatherStation", year_of().alias("Year"), F.col("AirTemperature").alias("temp")
+    )
+
+
 def month_count(df: DataFrame, month: int = 2) -> DataFrame:
     """All rows of calendar ``month`` per year, codes and NULL temperatures included."""
     return in_month(df, month).groupBy(year_of().alias("Year")).agg(F.count(F.lit(1)).alias("cnt"))
@@ -50,19 +62,19 @@ def month_count(df: DataFrame, month: int = 2) -> DataFrame:
 
 def month_avg(df: DataFrame, month: int = 2) -> DataFrame:
     """Mean valid temperature of ``month`` per year; years without one are absent."""
-    rows = _month_rows(df, month).where(F.col("temp").isNotNull())
+    rows = _valid_month_rows(df, month)
     return rows.groupBy("Year").agg(F.avg("temp").alias("AvgTemp"))
 
 
 def month_stddev(df: DataFrame, month: int = 2) -> DataFrame:
     """Sample standard deviation of valid ``month`` temperatures per year (NULL for one value)."""
-    rows = _month_rows(df, month).where(F.col("temp").isNotNull())
+    rows = _valid_month_rows(df, month)
     return rows.groupBy("Year").agg(F.stddev_samp("temp").alias("sd"))
 
 
 def station_month_stddev(df: DataFrame, month: int = 2) -> DataFrame:
     """Sample standard deviation of valid ``month`` temperatures per year and station."""
-    rows = _month_rows(df, month).where(F.col("temp").isNotNull())
+    rows = _valid_month_rows(df, month)
     return rows.groupBy("Year", F.col("WeatherStation").alias("Station_id")).agg(
         F.stddev_samp("temp").alias("sd_st")
     )
@@ -70,19 +82,19 @@ def station_month_stddev(df: DataFrame, month: int = 2) -> DataFrame:
 
 def station_month_avg(df: DataFrame, month: int = 2) -> DataFrame:
     """Mean valid ``month`` temperature per year and station."""
-    rows = _month_rows(df, month).where(F.col("temp").isNotNull())
+    rows = _valid_month_rows(df, month)
     return rows.groupBy("Year", F.col("WeatherStation").alias("Station_id")).agg(F.avg("temp").alias("AvgTemp"))
 
 
 def month_median(df: DataFrame, month: int = 2) -> DataFrame:
     """Exact median (ceil(n/2)-th smallest) of valid ``month`` temperatures per year."""
-    rows = _month_rows(df, month).where(F.col("temp").isNotNull())
+    rows = _valid_month_rows(df, month)
     return rows.groupBy("Year").agg(exact_median("temp").alias("MedianAirTemp"))
 
 
 def month_median_approx(df: DataFrame, month: int = 2, accuracy: int = MEDIAN_ACCURACY) -> DataFrame:
     """Approximate median of valid ``month`` temperatures per year (rank error at most n / accuracy)."""
-    rows = _month_rows(df, month).where(F.col("temp").isNotNull())
+    rows = _valid_month_rows(df, month)
     return rows.groupBy("Year").agg(approx_median("temp", accuracy).alias("MedianAirTemp"))
 
 
