@@ -43,6 +43,15 @@ def parse_date(text: Column) -> Column:
     return F.when(text.rlike(EIGHT_DIGITS), F.try_to_date(text, DATE_FORMAT))
 
 
+def parse_digit(text: Column) -> Column:
+    """A one-character field: its digit value, else NULL (a letter, a sign, a blank or nothing).
+
+    A character-range test and a code-point subtraction; no pattern match,
+    no cast.  Quality codes are read this way.
+    """
+    return F.when((text >= F.lit("0")) & (text <= F.lit("9")), (F.ascii(text) - F.lit(48)).cast("int"))
+
+
 def parse_field(line: str | Column, spec: FieldSpec) -> Column:
     """The typed value of one layout field of a line."""
     text = field_text(line, spec.start, spec.width)
@@ -50,6 +59,8 @@ def parse_field(line: str | Column, spec: FieldSpec) -> Column:
         return text
     if spec.kind == "date":
         return parse_date(text)
+    if spec.kind == "int" and spec.width == 1 and spec.divisor is None:
+        return parse_digit(text)
     if spec.kind == "int":
         value = parse_signed(text, "int")
         return value if spec.divisor is None else (value / F.lit(spec.divisor)).cast("int")

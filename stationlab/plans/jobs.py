@@ -19,7 +19,7 @@ from stationlab.plans.archive import DECODE_OBSERVATIONS_SQL
 from stationlab.operators.temperature import daily_station_median, summary_aggregates
 from stationlab.operators import visibility
 from stationlab.plans.storage import register_view
-from stationlab.session import scratch_path
+from stationlab.session import scratch_path, spread
 from stationlab.sources.files import read_records, read_table, write_table
 from stationlab.sources.tables import load_table, table_path
 
@@ -58,7 +58,7 @@ def ingest_lines(
     a stop replaces partial folders with complete ones.
     """
     paths = {name: f"{dest.rstrip('/')}/{name}" for name in layouts}
-    decoded = decode(lines, layout)
+    decoded = decode(spread(lines), layout)
     if "parquet" in paths:
         _save_layout(decoded, paths["parquet"], "parquet", mode)
         decoded = lines.sparkSession.read.parquet(paths["parquet"])
@@ -107,7 +107,7 @@ def ingest_partition_replace(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A decade-partitioned dataset holding the 1960s observations, then the 1950s archive ingested twice."""
     dataset = scratch_path(spark, "by-decade")
     write_decade(load_table(spark, tables_dir, "observations"), dataset, "1960s")
-    lines = load_table(spark, tables_dir, "archive_lines")
+    lines = spread(load_table(spark, tables_dir, "archive_lines"))
     for _ in range(2):
         write_decade(decode(lines), dataset, "1950s")
     return spark.read.parquet(dataset).select(*OBSERVATION_COLUMNS, F.col("Decade").cast("string"))
