@@ -44,6 +44,7 @@ def late_lines(
     lines: DataFrame,
     layout: Sequence[FieldSpec] = OBSERVATION_LAYOUT,
     block: int = LATE_LINE_BLOCK,
+    stage_path: str | None = None,
 ) -> DataFrame:
     """Lines whose date is earlier than the latest date on a line above them in the same file.
 
@@ -55,7 +56,12 @@ def late_lines(
     3. the latest date of earlier lines inside the block (a window over one block);
 
     and the latest date before a line is the larger of 2 and 3.  No window
-    partition holds more than ``block`` lines, however large the file.
+    partition holds more than ``block`` lines, however large the file, and
+    the blocks of a file spread over all tasks.
+
+    Steps 1 and 3 both read the dated lines.  With ``stage_path`` those
+    narrow (file, line number, date, block) rows are written there once as
+    Parquet, so the wide text is scanned once instead of twice.
     """
     spec = _date_spec(layout)
     date = parse_date(field_text("line", spec.start, spec.width))
@@ -65,15 +71,18 @@ def late_lines(
         .where(F.col("ObservationDate").isNotNull())
         .withColumn("block", F.floor(F.col("line_no") / F.lit(block)))
     )
-    per_block = dated.groupBy("source_file", "block").agg(F.max("ObservationDate").alias("block_latest"))
-    earlier_blocks = Window.partitionBy("source_file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    before_block = per_block.select(
-        "source_file", "block", F.max("block_latest").over(earlier_blocks).alias("before_block")
-    )
+    if stage_path is not None:
+        dated.write.parquet(stage_path)
+        dated = lines.sparkSession.read.parquet(stage_path)
     earlier_lines = (
         Window.partitionBy("source_file", "block").orderBy("line_no").rowsBetween(Window.unboundedPreceding, -1)
     )
     in_block = dated.withColumn("before_line", F.max("ObservationDate").over(earlier_lines))
+    per_block = in_block.groupBy("source_file", "block").agg(F.max("ObservationDate").alias("block_latest"))
+    earlier_blocks = Window.partitionBy("source_file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    before_block = per_block.select(
+        "source_file", "block", F.max("block_latest").over(earlier_blocks).alias("before_block")
+    )
     joined = in_block.join(before_block, ["source_file", "block"])
     latest = F.greatest("before_block", "before_line")
     late = joined.withColumn("latest_before", latest).where(F.col("latest_before") > F.col("ObservationDate"))
