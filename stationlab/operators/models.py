@@ -71,7 +71,8 @@ def station_climate_clusters(df: DataFrame, k: int = 4, seed: int = 7, max_iter:
     coldest and warmest monthly means.  With fewer stations than ``k`` every
     station forms its own cluster.
     """
-    profiles = monthly_profiles(df)
+    # One row per station, reused by the count, the k-means passes and the final assignment.
+    profiles = monthly_profiles(df).persist()
     n_stations = profiles.count()
     if n_stations == 0:
         return profiles.select("WeatherStation", F.lit(0).alias("cluster"), "n_months", "annual_mean")
@@ -131,7 +132,8 @@ def fit_temperature_model(train: DataFrame, reg: float = 1e-3) -> tuple[Pipeline
     Returns the fitted pipeline and the station-month climate it uses as a
     feature (computed from the same training rows).
     """
-    climate = station_month_climate(train)
+    # One row per station and month, reused by fitting and by every later scoring pass.
+    climate = station_month_climate(train).persist()
     rows = temperature_features(train.where(valid_temperature()), climate)
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=list(TEMPERATURE_FEATURES), outputCol="features"),
