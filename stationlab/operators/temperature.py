@@ -267,24 +267,23 @@ def moving_average_temperature(df: DataFrame, days: int = 7) -> DataFrame:
 def year_extremes_topk(df: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` highest valid temperatures of each year, repeated observations counted once.
 
-    The sort key is the whole candidate tuple, so the dense rank of a row is
-    its position among distinct tuples.  A ``dense_rank <= k`` filter lets
-    Spark keep only the top ``k`` per year inside each task before the
-    shuffle, so a year holding much of the data moves only ``k`` rows per task.
+    Candidates are first made distinct: a hash aggregate over the whole
+    tuple, which drops copies inside each task and spreads the rest by tuple,
+    so even a row repeated a billion times reaches one task once.  The
+    ``row_number <= k`` filter then lets Spark keep only the top ``k`` per
+    year inside each task before the shuffle by year.
     """
     rows = _valid_dated(df).select(
         year_of().alias("Year"), "WeatherStation", "ObservationDate", "ObservationHour", "AirTemperature"
-    )
+    ).distinct()
     w = Window.partitionBy("Year").orderBy(
         F.col("AirTemperature").desc(),
         F.col("WeatherStation").asc(),
         F.col("ObservationDate").asc(),
         F.col("ObservationHour").asc_nulls_last(),
     )
-    top = rows.withColumn("rank", F.dense_rank().over(w)).where(F.col("rank") <= k)
-    return top.select(
-        "Year", "rank", "WeatherStation", "ObservationDate", "ObservationHour", "AirTemperature"
-    ).distinct()
+    top = rows.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+    return top.select("Year", "rank", "WeatherStation", "ObservationDate", "ObservationHour", "AirTemperature")
 
 
 def station_temperature_quantiles_approx(df: DataFrame, accuracy: int = MEDIAN_ACCURACY) -> DataFrame:
