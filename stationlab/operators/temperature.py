@@ -295,3 +295,28 @@ def station_temperature_quantiles_approx(df: DataFrame, accuracy: int = MEDIAN_A
     return stats.select(
         "WeatherStation", "n_obs", F.col("q")[0].alias("p10"), F.col("q")[1].alias("p50"), F.col("q")[2].alias("p90")
     )
+
+
+# Dew point is stored in tenths of a degree; this brings it to degrees.
+DEW_POINT_DIVISOR = 10.0
+DEW_POINT_MISSING = 9999.0
+# Air within this many degrees of its dew point is taken as near saturation (fog-prone).
+SATURATION_SPREAD = 1.0
+
+
+def dew_point_depression_profile(df: DataFrame) -> DataFrame:
+    """Per station and calendar month: mean air temperature minus dew point, and the near-saturated share.
+
+    Only rows with a valid temperature and a dew point other than its
+    missing code count.  A small depression means moist air, the usual
+    precursor of fog and low visibility.
+    """
+    dew = F.col("DewPoint")
+    usable = valid_temperature() & dew.isNotNull() & (dew != F.lit(DEW_POINT_MISSING)) & F.col("ObservationDate").isNotNull()
+    depression = F.col("AirTemperature") - dew.cast("double") / F.lit(DEW_POINT_DIVISOR)
+    rows = df.where(usable).select("WeatherStation", F.month("ObservationDate").alias("Month"), depression.alias("d"))
+    return rows.groupBy("WeatherStation", "Month").agg(
+        F.count(F.lit(1)).alias("n_obs"),
+        F.avg("d").alias("mean_depression"),
+        (F.count(F.when(F.col("d") <= F.lit(SATURATION_SPREAD), F.lit(1))) / F.count(F.lit(1))).alias("share_saturated"),
+    )

@@ -110,3 +110,30 @@ def visibility_histogram(df: DataFrame) -> DataFrame:
     # The window runs over the handful of band totals, not over observations.
     total = F.sum("n_rows").over(Window.partitionBy(F.lit(0)))
     return counts.withColumn("share", F.col("n_rows") / total)
+
+
+# Sky-ceiling bands in metres: label and highest value (inclusive), in order;
+# 22000 means no ceiling and 99999 is the missing code.
+CEILING_BANDS = (("0-299", 299), ("300-999", 999), ("1000-2999", 2999), ("3000-21999", 21999))
+CEILING_UNLIMITED = 22000
+CEILING_MISSING = 99999
+
+
+def visibility_by_ceiling(df: DataFrame, below: int = 200) -> DataFrame:
+    """Per sky-ceiling band: rows with a known visibility, low-visibility rows among them, and their share.
+
+    Relates fog to low cloud.  Visibility is known when it is neither NULL
+    nor the 999999 code.
+    """
+    c = F.col("SkyCeilingHeight")
+    band = F.when(c.isNull(), F.lit("null")).when(c == F.lit(CEILING_MISSING), F.lit("missing"))
+    band = band.when(c == F.lit(CEILING_UNLIMITED), F.lit("unlimited"))
+    for label, hi in CEILING_BANDS:
+        band = band.when(c <= F.lit(hi), F.lit(label))
+    band = band.otherwise(F.lit("other"))
+    v = F.col("VisibilityDistance")
+    known = df.where(v.isNotNull() & (v != F.lit(VISIBILITY_MISSING)))
+    counts = known.groupBy(band.alias("ceiling_band")).agg(
+        F.count(F.lit(1)).alias("n_known"), F.count(F.when(v < F.lit(below), F.lit(1))).alias("n_low")
+    )
+    return counts.withColumn("share_low", F.col("n_low") / F.col("n_known"))

@@ -306,3 +306,19 @@ SELECT Year, rank, WeatherStation, ObservationDate, ObservationHour, AirTemperat
 def station_temperature_quantiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate 10th, 50th and 90th percentiles of valid temperature per station."""
     return temp.station_temperature_quantiles_approx(_observations(spark, tables_dir))
+
+
+def dew_point_depression_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean dew-point depression and near-saturated share per station and calendar month."""
+    return temp.dew_point_depression_profile(_observations(spark, tables_dir))
+
+
+DEW_POINT_DEPRESSION_PROFILE_SQL = """
+SELECT WeatherStation, CAST(month(ObservationDate) AS INTEGER) AS Month, count(*) AS n_obs,
+       avg(AirTemperature - CAST(DewPoint AS DOUBLE) / 10) AS mean_depression,
+       count(*) FILTER (WHERE AirTemperature - CAST(DewPoint AS DOUBLE) / 10 <= 1.0) / count(*) AS share_saturated
+FROM observations
+WHERE AirTemperature > -999 AND AirTemperature < 999 AND DewPoint IS NOT NULL AND DewPoint <> 9999
+  AND ObservationDate IS NOT NULL
+GROUP BY ALL
+"""

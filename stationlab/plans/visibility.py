@@ -120,3 +120,25 @@ FROM (SELECT CASE WHEN VisibilityDistance IS NULL THEN 'null'
       FROM observations)
 GROUP BY band
 """
+
+
+def visibility_by_ceiling(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Low-visibility share per sky-ceiling band."""
+    return vis.visibility_by_ceiling(_observations(spark, tables_dir))
+
+
+VISIBILITY_BY_CEILING_SQL = """
+SELECT ceiling_band, count(*) AS n_known, count(*) FILTER (WHERE VisibilityDistance < 200) AS n_low,
+       count(*) FILTER (WHERE VisibilityDistance < 200) / count(*) AS share_low
+FROM (SELECT VisibilityDistance,
+             CASE WHEN SkyCeilingHeight IS NULL THEN 'null'
+                  WHEN SkyCeilingHeight = 99999 THEN 'missing'
+                  WHEN SkyCeilingHeight = 22000 THEN 'unlimited'
+                  WHEN SkyCeilingHeight <= 299 THEN '0-299'
+                  WHEN SkyCeilingHeight <= 999 THEN '300-999'
+                  WHEN SkyCeilingHeight <= 2999 THEN '1000-2999'
+                  WHEN SkyCeilingHeight <= 21999 THEN '3000-21999'
+                  ELSE 'other' END AS ceiling_band
+      FROM observations WHERE VisibilityDistance IS NOT NULL AND VisibilityDistance <> 999999)
+GROUP BY ceiling_band
+"""
