@@ -28,7 +28,8 @@ ALL_LAYOUTS = ("parquet", "csv", "json", "csv-lz4", "csv-single")
 CSV_AND_PARQUET = ("parquet", "csv")
 
 
-def _save_layout(df: DataFrame, path: str, layout: str, mode: str) -> None:
+def save_layout(df: DataFrame, path: str, layout: str, mode: str = "errorifexists") -> None:
+    """Save a table in one of the ingest layouts (see ``ALL_LAYOUTS``)."""
     if layout == "parquet":
         write_table(df, path, "parquet", mode=mode)
     elif layout == "csv":
@@ -60,11 +61,11 @@ def ingest_lines(
     paths = {name: f"{dest.rstrip('/')}/{name}" for name in layouts}
     decoded = decode(spread(lines), layout)
     if "parquet" in paths:
-        _save_layout(decoded, paths["parquet"], "parquet", mode)
+        save_layout(decoded, paths["parquet"], "parquet", mode)
         decoded = lines.sparkSession.read.parquet(paths["parquet"])
     for name, path in paths.items():
         if name != "parquet":
-            _save_layout(decoded, path, name, mode)
+            save_layout(decoded, path, name, mode)
     return paths
 
 
