@@ -90,6 +90,9 @@ def read_layout(spark: SparkSession, path: str, layout: str) -> DataFrame:
 def write_decade(decoded: DataFrame, dataset: str, decade: str) -> None:
     """Replace one ``Decade`` partition of a dataset, leaving every other decade untouched.
 
+    Replacing that partition is what the caller asks for: its earlier files
+    are deleted, and nothing outside it is.
+
     Dynamic partition overwrite deletes only the partitions the write
     produces, and the commit protocol publishes the new files at the end, so
     a rerun of the same decade leaves no duplicate or partial rows.
@@ -122,19 +125,29 @@ INGEST_PARTITION_REPLACE_SQL = (
 
 
 def low_visibility_report(
-    spark: SparkSession, source: str, dest: str | None = None, below: int = 200, k: int = 10
+    spark: SparkSession,
+    source: str,
+    dest: str | None = None,
+    below: int = 200,
+    k: int = 10,
+    mode: str = "errorifexists",
 ) -> DataFrame:
-    """The ``k`` latest low-visibility groups of a decade's Parquet dataset, saved to ``dest`` if given."""
+    """The ``k`` latest low-visibility groups of a decade's Parquet dataset, saved to ``dest`` if given.
+
+    An existing ``dest`` is replaced only with ``mode="overwrite"``.
+    """
     top = visibility.low_visibility_top(spark.read.parquet(source), below, k)
     if dest is not None:
-        write_table(top, dest, "parquet", mode="overwrite")
+        write_table(top, dest, "parquet", mode=mode)
         return spark.read.parquet(dest)
     return top
 
 
 def low_visibility_top_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The low-visibility report over the observation dataset, saved and read back."""
-    return low_visibility_report(spark, table_path(tables_dir, "observations"), scratch_path(spark, "low-vis-top"))
+    return low_visibility_report(
+        spark, table_path(tables_dir, "observations"), scratch_path(spark, "low-vis-top"), mode="overwrite"
+    )
 
 
 LOW_VISIBILITY_TOP_JOB_SQL = """
@@ -164,13 +177,19 @@ _VIEW_STATION_STDDEV = (
 
 
 def february_statistics(
-    spark: SparkSession, source: str, dest: str, month: int = 2, view: str = "observations_month"
+    spark: SparkSession,
+    source: str,
+    dest: str,
+    month: int = 2,
+    view: str = "observations_month",
+    mode: str = "errorifexists",
 ) -> dict[str, DataFrame]:
     """Count, mean, deviation, per-station deviation and daily station median of ``month``.
 
     The observations are registered as a view and queried in SQL.  Count,
-    mean, median and deviation are saved as Parquet under ``dest``
-    (overwriting); the per-station deviation is returned for display only.
+    mean, median and deviation are saved as Parquet under ``dest`` (earlier
+    results there are replaced only with ``mode="overwrite"``); the
+    per-station deviation is returned for display only.
     """
     register_view(spark.read.parquet(source), view)
     results = {
@@ -182,7 +201,7 @@ def february_statistics(
     saved = {}
     for name, df in results.items():
         path = f"{dest.rstrip('/')}/{name}"
-        write_table(df, path, "parquet", mode="overwrite")
+        write_table(df, path, "parquet", mode=mode)
         saved[name] = spark.read.parquet(path)
     saved["station_stddev"] = spark.sql(_VIEW_STATION_STDDEV.format(view=view, month=month))
     return saved
@@ -190,7 +209,9 @@ def february_statistics(
 
 def february_statistics_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The February statistics job, its results stacked into one table with a ``metric`` column."""
-    saved = february_statistics(spark, table_path(tables_dir, "observations"), scratch_path(spark, "february"))
+    saved = february_statistics(
+        spark, table_path(tables_dir, "observations"), scratch_path(spark, "february"), mode="overwrite"
+    )
     null_date = F.lit(None).cast("date")
     null_station = F.lit(None).cast("string")
     null_year = F.lit(None).cast("int")
@@ -253,8 +274,13 @@ def in_month_by_ranges(df: DataFrame, month: int = 2, date_col: str = "Observati
     return df.where(cond)
 
 
-def february_report(spark: SparkSession, source: str, dest: str, month: int = 2) -> dict[str, str]:
-    """Save the per-year ``month`` summary and the per-station means as Parquet under ``dest`` (overwriting)."""
+def february_report(
+    spark: SparkSession, source: str, dest: str, month: int = 2, mode: str = "errorifexists"
+) -> dict[str, str]:
+    """Save the per-year ``month`` summary and the per-station means as Parquet under ``dest``.
+
+    Earlier results there are replaced only with ``mode="overwrite"``.
+    """
     rows = in_month_by_ranges(spark.read.parquet(source), month)
     valid = F.when(valid_temperature(), F.col("AirTemperature"))
     keyed = rows.select("WeatherStation", year_of().alias("Year"), valid.alias("temp"))
@@ -263,14 +289,16 @@ def february_report(spark: SparkSession, source: str, dest: str, month: int = 2)
         F.avg("temp").alias("AvgTemp")
     )
     paths = {"summary": f"{dest.rstrip('/')}/summary", "station_means": f"{dest.rstrip('/')}/station_means"}
-    write_table(summary, paths["summary"], "parquet", mode="overwrite")
-    write_table(station_means, paths["station_means"], "parquet", mode="overwrite")
+    write_table(summary, paths["summary"], "parquet", mode=mode)
+    write_table(station_means, paths["station_means"], "parquet", mode=mode)
     return paths
 
 
 def february_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The February report over the observation dataset: the saved summary table, read back."""
-    paths = february_report(spark, table_path(tables_dir, "observations"), scratch_path(spark, "february-report"))
+    paths = february_report(
+        spark, table_path(tables_dir, "observations"), scratch_path(spark, "february-report"), mode="overwrite"
+    )
     return spark.read.parquet(paths["summary"])
 
 

@@ -122,12 +122,14 @@ def convert(
     dst_fmt: str,
     schema: T.StructType | None = None,
     header: bool = False,
-    mode: str = "overwrite",
+    mode: str = "errorifexists",
     compression: str | None = "none",
 ) -> None:
-    """Copy a dataset into another format (by default uncompressed, replacing the target).
+    """Copy a dataset into another format, uncompressed by default.
 
-    A pure scan-and-write: no shuffle, one write task per input split.
+    The target is replaced only with ``mode="overwrite"``; by default an
+    existing target makes the copy fail.  A pure scan-and-write: no shuffle,
+    one write task per input split.
     """
     df = read_table(spark, src, src_fmt, schema=schema, header=header)
     write_table(df, dst, dst_fmt, mode=mode, compression=compression)

@@ -102,7 +102,9 @@ def test_convert_replaces_the_target(spark, obs):
     root = fresh()
     write_table(obs, f"{root}/csv", "csv", min_parts=3)
     write_table(obs.limit(3), f"{root}/pq", "parquet")
-    convert(spark, f"{root}/csv", f"{root}/pq", "csv", "parquet", schema=DECLARED_SCHEMA)
+    with pytest.raises(AnalysisException):
+        convert(spark, f"{root}/csv", f"{root}/pq", "csv", "parquet", schema=DECLARED_SCHEMA)
+    convert(spark, f"{root}/csv", f"{root}/pq", "csv", "parquet", schema=DECLARED_SCHEMA, mode="overwrite")
     back = spark.read.parquet(f"{root}/pq")
     assert back.schema == DECLARED_SCHEMA
     assert same_multiset(back, conform(obs, DECLARED_SCHEMA))
