@@ -168,3 +168,25 @@ def dedupe(df: DataFrame) -> DataFrame:
     rows per task cross the network.
     """
     return df.distinct()
+
+
+def station_site_moves(df: DataFrame, codes: Mapping[str, float] = MISSING_CODES) -> DataFrame:
+    """Sites (station id and WBAN) seen at more than one position, with each position's date span.
+
+    A position is (Latitude, Longitude, Elevation) with both coordinates
+    present and not their missing codes; an elevation equal to its code
+    counts as unknown.  Rows are first reduced to one per site and position,
+    so the window that counts a site's positions holds only those.
+    """
+    lat, lon, elev = F.col("Latitude"), F.col("Longitude"), F.col("Elevation")
+    placed = df.where(
+        is_usable("Latitude", codes["Latitude"]) & is_usable("Longitude", codes["Longitude"])
+    ).withColumn("Elevation", F.when(elev != F.lit(int(codes["Elevation"])), elev))
+    positions = placed.groupBy("WeatherStation", "WBAN", "Latitude", "Longitude", "Elevation").agg(
+        F.min("ObservationDate").alias("first_date"),
+        F.max("ObservationDate").alias("last_date"),
+        F.count(F.lit(1)).alias("n_rows"),
+    )
+    per_site = Window.partitionBy("WeatherStation", "WBAN")
+    counted = positions.withColumn("n_positions", F.count(F.lit(1)).over(per_site))
+    return counted.where(F.col("n_positions") >= 2)

@@ -181,3 +181,23 @@ def dedupe_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 DEDUPE_OBSERVATIONS_SQL = "SELECT DISTINCT * FROM observations"
+
+
+def station_site_moves(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sites seen at more than one position, with the date span of each position."""
+    return profiles.station_site_moves(_observations(spark, tables_dir))
+
+
+STATION_SITE_MOVES_SQL = """
+WITH p AS (
+  SELECT WeatherStation, WBAN, Latitude, Longitude, CASE WHEN Elevation <> 9999 THEN Elevation END AS Elevation,
+         ObservationDate
+  FROM observations
+  WHERE Latitude IS NOT NULL AND Latitude <> 99.999 AND Longitude IS NOT NULL AND Longitude <> 999.999),
+g AS (
+  SELECT WeatherStation, WBAN, Latitude, Longitude, Elevation, min(ObservationDate) AS first_date,
+         max(ObservationDate) AS last_date, count(*) AS n_rows
+  FROM p GROUP BY ALL)
+SELECT * FROM (SELECT *, count(*) OVER (PARTITION BY WeatherStation, WBAN) AS n_positions FROM g)
+WHERE n_positions >= 2
+"""
