@@ -114,3 +114,23 @@ def test_distinct_sites_within_ten_percent(spark):
     for r in got:
         assert abs(r.n_sites - r.exact) <= 0.1 * r.exact
         assert r.n_rows == r.rows
+
+
+def test_site_moves_on_made_up_rows(spark):
+    from stationlab.layout import OBSERVATION_SCHEMA
+    from stationlab.operators.profiles import station_site_moves
+
+    base = {f.name: None for f in OBSERVATION_SCHEMA.fields}
+
+    def row(site, day, lat, lon, elev):
+        return base | {"WeatherStation": site, "WBAN": "11111", "ObservationDate": day,
+                       "Latitude": lat, "Longitude": lon, "Elevation": elev}
+
+    # Made-up sites: A moves once, B only has a missing-code position besides its own, C stays put.
+    rows = [row("A", D(1960, 1, 1), 10.0, 20.0, 5), row("A", D(1960, 6, 1), 10.0, 20.0, 5),
+            row("A", D(1961, 1, 1), 10.5, 20.0, 5), row("A", None, 10.5, 20.0, 5),
+            row("B", D(1960, 1, 1), 1.0, 2.0, 9999), row("B", D(1960, 2, 1), 99.999, 2.0, 3),
+            row("B", D(1960, 3, 1), 1.0, 2.0, None), row("C", D(1960, 1, 1), 3.0, 4.0, 7)]
+    got = {(r.WeatherStation, r.Latitude, r.first_date, r.last_date, r.n_rows, r.n_positions)
+           for r in station_site_moves(spark.createDataFrame(rows, OBSERVATION_SCHEMA)).collect()}
+    assert got == {("A", 10.0, D(1960, 1, 1), D(1960, 6, 1), 2, 2), ("A", 10.5, D(1961, 1, 1), D(1961, 1, 1), 2, 2)}
