@@ -131,3 +131,24 @@ def test_partitioned_layout_prunes_months(spark, obs):
     assert feb.count() == obs.where(F.month("ObservationDate") == 2).count()
     undated = [d for d in os.listdir(path) if "__HIVE_DEFAULT_PARTITION__" in d]
     assert undated == ([] if obs.where(F.col("ObservationDate").isNull()).count() == 0 else undated)
+
+
+def test_month_statistics_prune_the_partitioned_layout(spark, obs):
+    from stationlab.operators.temperature import month_summary
+
+    path = os.path.join(fresh(), "bym")
+    write_partitioned(obs, path)
+    partitioned = read_partitioned(spark, path)
+    summary = month_summary(partitioned, 2)
+    plan = summary._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(Month" in plan and "(Month#" in plan
+    assert sorted(map(tuple, summary.collect())) == sorted(map(tuple, month_summary(obs, 2).collect()))
+
+
+def test_scratch_paths_are_new_folders_under_the_checkpoint_root(spark):
+    from stationlab.session import checkpoint_root, scratch_path
+
+    root = checkpoint_root(spark)
+    a, b = scratch_path(spark, "x"), scratch_path(spark, "x")
+    assert a != b and a.startswith(root + "/stationlab/x-") and b.startswith(root + "/stationlab/x-")
+    assert not os.path.exists(a.removeprefix("file:"))
