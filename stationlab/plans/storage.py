@@ -14,7 +14,7 @@ from pyspark.sql.utils import AnalysisException
 from stationlab.layout import DECLARED_SCHEMA, MISSING_CODES, OBSERVATION_COLUMNS, OBSERVATION_SCHEMA
 from stationlab.operators.conform import conform
 from stationlab.operators.filters import in_date_ranges, mask_missing as mask
-from stationlab.operators.temperature import month_count
+from stationlab.operators.temperature import month_count, month_summary
 from stationlab.session import scratch_path
 from stationlab.sources.files import read_table, write_table
 from stationlab.sources.tables import load_table
@@ -253,3 +253,25 @@ def sql_view(spark: SparkSession, tables_dir: str, view: str = "observations_vie
 
 
 SQL_VIEW_SQL = RESULT_OVERWRITE_SQL
+
+
+def month_summary_partitioned(spark: SparkSession, tables_dir: str, month: int = 2) -> DataFrame:
+    """The month summary answered from the Year/Month-partitioned layout, reading only that month's folders.
+
+    ``month(date) = m`` cannot be pushed into a Parquet scan, so over a flat
+    table every row group is read; over the partitioned layout the filter
+    on ``Month`` prunes whole folders before any file is opened.
+    """
+    path = scratch_path(spark, "by-month")
+    write_partitioned(_observations(spark, tables_dir), path)
+    return month_summary(read_partitioned(spark, path), month)
+
+
+MONTH_SUMMARY_PARTITIONED_SQL = """
+SELECT CAST(year(ObservationDate) AS INTEGER) AS Year, count(*) AS cnt,
+       avg(t) AS AvgTemp, quantile_disc(t, 0.5) AS MedianAirTemp, stddev_samp(t) AS sd
+FROM (SELECT ObservationDate,
+             CASE WHEN AirTemperature > -999 AND AirTemperature < 999 THEN AirTemperature END AS t
+      FROM observations WHERE month(ObservationDate) = 2)
+GROUP BY ALL
+"""
