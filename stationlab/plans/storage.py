@@ -124,15 +124,30 @@ UNION ALL SELECT 'parquet', * FROM observations
 """
 
 
-def write_partitioned(df: DataFrame, path: str, mode: str = "errorifexists", max_records_per_file: int | None = None):
+def write_partitioned(
+    df: DataFrame,
+    path: str,
+    mode: str = "errorifexists",
+    max_records_per_file: int | None = None,
+    rebalance: bool = False,
+):
     """Save observations partitioned by ``Year`` and ``Month`` of the date (one folder per value pair).
 
     Undated rows land in the default (NULL) partition.  Each write task
     sorts its rows by the partition columns and writes one file per folder
     it touches; month filters on the result read only their folders.
+
+    Archive files run in date order, so a task touches few months and no
+    shuffle is needed.  For input that is not clustered by date, ``rebalance``
+    shuffles rows by (Year, Month) with a rebalance hint: adaptive execution
+    then splits large months over several tasks and merges small ones, so
+    files come out near the advisory partition size instead of one small
+    file per task and month.
     """
     d = F.col("ObservationDate")
     keyed = df.withColumn("Year", F.year(d)).withColumn("Month", F.month(d))
+    if rebalance:
+        keyed = keyed.hint("rebalance", "Year", "Month")
     write_table(keyed, path, "parquet", mode=mode, partition_by=("Year", "Month"),
                 max_records_per_file=max_records_per_file)
 

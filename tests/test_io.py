@@ -152,3 +152,9 @@ def test_scratch_paths_are_new_folders_under_the_checkpoint_root(spark):
     a, b = scratch_path(spark, "x"), scratch_path(spark, "x")
     assert a != b and a.startswith(root + "/stationlab/x-") and b.startswith(root + "/stationlab/x-")
     assert not os.path.exists(a.removeprefix("file:"))
+
+
+def test_rebalanced_partitioned_write_keeps_every_row(spark, obs):
+    path = os.path.join(fresh(), "bym-rebalanced")
+    write_partitioned(obs.repartition(5), path, rebalance=True)
+    assert same_multiset(read_partitioned(spark, path).select(*OBSERVATION_COLUMNS), obs)
