@@ -4,8 +4,6 @@ import datetime as dt
 import os
 
 import duckdb
-import pytest
-from pyspark.sql import Row
 from pyspark.sql import types as T
 
 from stationlab.layout import OBSERVATION_LAYOUT, OBSERVATION_SCHEMA

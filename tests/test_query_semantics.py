@@ -3,7 +3,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from stationlab.layout import OBSERVATION_SCHEMA
 from stationlab.operators import temperature as temp
