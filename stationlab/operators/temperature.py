@@ -267,22 +267,44 @@ def moving_average_temperature(df: DataFrame, days: int = 7) -> DataFrame:
 def year_extremes_topk(df: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` highest valid temperatures of each year, repeated observations counted once.
 
-    Candidates are first made distinct: a hash aggregate over the whole
-    tuple, which drops copies inside each task and spreads the rest by tuple,
-    so even a row repeated a billion times reaches one task once.  The
-    ``row_number <= k`` filter then lets Spark keep only the top ``k`` per
-    year inside each task before the shuffle by year.
+    Ranking every distinct observation would shuffle the whole table.
+    Instead:
+
+    1. the ``k`` highest distinct temperature values of each year, from
+       (year, value) pairs (a partial aggregate keeps at most one row per
+       year and value per task, and values are tenths of a degree), give
+       each year a floor;
+    2. the floors (one row per calendar year) are broadcast and only rows at
+       or above their year's floor go on, since the ``k`` best distinct
+       observations all lie there;
+    3. those few rows are made distinct (copies collapse inside each task)
+       and ranked with ``row_number <= k``, which Spark applies inside each
+       task before the shuffle by year.
     """
     rows = _valid_dated(df).select(
         year_of().alias("Year"), "WeatherStation", "ObservationDate", "ObservationHour", "AirTemperature"
-    ).distinct()
+    )
+    values = rows.select("Year", "AirTemperature").distinct()
+    by_value = Window.partitionBy("Year").orderBy(F.col("AirTemperature").desc())
+    floors = (
+        values.withColumn("r", F.row_number().over(by_value))
+        .where(F.col("r") <= k)
+        .groupBy("Year")
+        .agg(F.min("AirTemperature").alias("floor"))
+    )
+    candidates = (
+        rows.join(F.broadcast(floors), "Year")
+        .where(F.col("AirTemperature") >= F.col("floor"))
+        .drop("floor")
+        .distinct()
+    )
     w = Window.partitionBy("Year").orderBy(
         F.col("AirTemperature").desc(),
         F.col("WeatherStation").asc(),
         F.col("ObservationDate").asc(),
         F.col("ObservationHour").asc_nulls_last(),
     )
-    top = rows.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+    top = candidates.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
     return top.select("Year", "rank", "WeatherStation", "ObservationDate", "ObservationHour", "AirTemperature")
 
 

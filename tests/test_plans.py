@@ -41,7 +41,7 @@ def test_top_k_is_a_take_ordered(obs):
 
 def test_year_extremes_limit_each_task_before_the_shuffle(obs):
     p = plan(temp.year_extremes_topk(obs))
-    assert "WindowGroupLimit" in p and p.count("HashAggregate") >= 2
+    assert "WindowGroupLimit" in p and p.count("HashAggregate") >= 2 and "BroadcastHashJoin" in p
 
 
 @pytest.mark.parametrize(

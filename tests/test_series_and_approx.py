@@ -133,3 +133,31 @@ def test_site_moves_on_made_up_rows(spark):
     got = {(r.WeatherStation, r.Latitude, r.first_date, r.last_date, r.n_rows, r.n_positions)
            for r in station_site_moves(spark.createDataFrame(rows, OBSERVATION_SCHEMA)).collect()}
     assert got == {("A", 10.0, D(1960, 1, 1), D(1960, 6, 1), 2, 2), ("A", 10.5, D(1961, 1, 1), D(1961, 1, 1), 2, 2)}
+
+
+def test_year_extremes_with_copies_and_ties_match_brute_force(spark):
+    from stationlab.layout import OBSERVATION_SCHEMA
+    from stationlab.operators.temperature import year_extremes_topk
+
+    base = {f.name: None for f in OBSERVATION_SCHEMA.fields}
+
+    def row(site, day, hour, t):
+        return base | {"WeatherStation": site, "WBAN": "1", "ObservationDate": day, "ObservationHour": hour,
+                       "AirTemperature": t}
+
+    # Made-up year: one hot reading copied many times, ties on the fourth value, codes and an undated row.
+    rows = [row("A", D(1960, 7, 1), 1200, 40.0)] * 50
+    rows += [row(s, D(1960, 7, d), h, 30.0) for s in ("B", "C") for d in (1, 2) for h in (None, 600)]
+    rows += [row("D", D(1960, 8, 1), 100, 35.5), row("E", D(1960, 8, 2), 100, 20.0), row("E", D(1960, 8, 3), 100, 999.9),
+             row("F", None, 100, 50.0), row("G", D(1961, 1, 1), 0, -3.0), row("G", D(1961, 1, 1), 0, -3.0)]
+    k = 4
+    got = [tuple(r) for r in year_extremes_topk(spark.createDataFrame(rows, OBSERVATION_SCHEMA), k).collect()]
+    candidates = {(r["ObservationDate"].year, r["WeatherStation"], r["ObservationDate"], r["ObservationHour"],
+                   r["AirTemperature"]) for r in rows
+                  if r["ObservationDate"] is not None and -999 < r["AirTemperature"] < 999}
+    want = []
+    for year in sorted({c[0] for c in candidates}):
+        ordered = sorted((c for c in candidates if c[0] == year),
+                         key=lambda c: (-c[4], c[1], c[2], c[3] is None, c[3] or 0))
+        want += [(year, i + 1, c[1], c[2], c[3], c[4]) for i, c in enumerate(ordered[:k])]
+    assert sorted(got) == sorted(want)
