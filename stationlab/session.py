@@ -1,4 +1,4 @@
-"""Where jobs keep intermediate and scratch output.
+"""Where jobs keep intermediate and scratch output, and how narrow inputs are spread.
 
 Jobs that must write before they can answer (round trips, lineage cuts) write
 under the shared folder the cluster names in ``spark.checkpoint.dir``.  The
@@ -16,23 +16,32 @@ from pyspark.sql import DataFrame, SparkSession
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
+def _context(spark: SparkSession):
+    """The SparkContext of a classic session; None for a Spark Connect client."""
+    try:
+        return spark.sparkContext
+    except Exception:
+        return None
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session (set on a local session if absent)."""
-    root = spark.sparkContext.getConf().get(CHECKPOINT_KEY, None)
+    sc = _context(spark)
+    root = sc.getConf().get(CHECKPOINT_KEY, None) if sc is not None else None
     if not root:
         try:
             root = spark.conf.get(CHECKPOINT_KEY)
         except Exception:
             root = None
     if not root:
-        if not spark.sparkContext.master.startswith("local"):
+        if sc is None or not sc.master.startswith("local"):
             raise RuntimeError(
                 f"{CHECKPOINT_KEY} is not set; point it at a folder every executor can reach"
             )
         root = tempfile.mkdtemp(prefix="stationlab-checkpoints-")
         spark.conf.set(CHECKPOINT_KEY, root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+    if sc is not None and sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
@@ -48,8 +57,13 @@ def spread(df: DataFrame) -> DataFrame:
     gzip text file) is scanned by one task per file; CPU-heavy work such as
     decoding then runs on those few tasks only.  A large input already has
     far more splits than cores and is returned unchanged, with no shuffle.
+    Where the split count cannot be read (a Spark Connect client), the input
+    is returned unchanged as well.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
+    sc = _context(df.sparkSession)
+    if sc is None:
+        return df
+    cores = sc.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
     return df
