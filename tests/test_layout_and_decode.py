@@ -106,3 +106,19 @@ def test_decode_projection_needs_no_shuffle(spark):
     plan = decode(lines_df(spark, [SAMPLE]))._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan
     assert "PythonUDF" not in plan and "EvalPython" not in plan
+
+
+def test_quarantine_job_writes_both_tables(spark):
+    import tempfile
+
+    from stationlab.plans.archive import decode_with_quarantine
+
+    root = tempfile.mkdtemp(prefix="stationlab-quarantine-")
+    # Made-up lines: one good, one short, one with a bad date, one blank.
+    texts = [SAMPLE, SAMPLE[:50], edit(16, "19590230"), "   "]
+    decode_with_quarantine(lines_df(spark, texts), f"{root}/decoded", f"{root}/quarantine")
+    decoded = spark.read.parquet(f"{root}/decoded")
+    assert decoded.count() == 3
+    assert {r.line_no for r in decoded.collect()} == {1, 2, 3}
+    flagged = {(r.line_no, r.reason) for r in spark.read.parquet(f"{root}/quarantine").collect()}
+    assert flagged == {(2, "short"), (3, "bad_date")}
