@@ -178,7 +178,7 @@ def station_site_moves(df: DataFrame, codes: Mapping[str, float] = MISSING_CODES
     counts as unknown.  Rows are first reduced to one per site and position,
     so the window that counts a site's positions holds only those.
     """
-    lat, lon, elev = F.col("Latitude"), F.col("Longitude"), F.col("Elevation")
+    elev = F.col("Elevation")
     placed = df.where(
         is_usable("Latitude", codes["Latitude"]) & is_usable("Longitude", codes["Longitude"])
     ).withColumn("Elevation", F.when(elev != F.lit(int(codes["Elevation"])), elev))
