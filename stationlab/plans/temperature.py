@@ -95,11 +95,6 @@ def month_median_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     return temp.month_median_approx(_observations(spark, tables_dir), FEBRUARY)
 
 
-# The sketch keeps every value of a group smaller than its accuracy, so on
-# such groups the approximate median is the exact one.
-MONTH_MEDIAN_APPROX_SQL = MONTH_MEDIAN_SQL
-
-
 def month_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """February count, mean, median and deviation per year in one table."""
     return temp.month_summary(_observations(spark, tables_dir), FEBRUARY)
@@ -160,9 +155,6 @@ SELECT ObservationDate, WeatherStation, quantile_disc(AirTemperature, 0.5) AS Me
 FROM observations GROUP BY ALL
 """
 
-# Daily groups are far smaller than the sketch accuracy, where it is exact.
-DAILY_STATION_MEDIAN_SQL = DAILY_STATION_MEDIAN_EXACT_SQL
-
 # Valid, dated rows, shared by the SQL statements below.
 _VALID_DATED = """
   FROM observations

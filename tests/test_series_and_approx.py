@@ -161,3 +161,22 @@ def test_year_extremes_with_copies_and_ties_match_brute_force(spark):
                          key=lambda c: (-c[4], c[1], c[2], c[3] is None, c[3] or 0))
         want += [(year, i + 1, c[1], c[2], c[3], c[4]) for i, c in enumerate(ordered[:k])]
     assert sorted(got) == sorted(want)
+
+
+def test_daily_median_stays_within_its_rank_error(spark):
+    from stationlab.operators.temperature import daily_station_median
+
+    obs = spark.read.parquet(os.path.join(tables_dir("odd"), "observations.parquet"))
+    groups = {}
+    for r in obs.select("ObservationDate", "WeatherStation", "AirTemperature").collect():
+        values = groups.setdefault((r.ObservationDate, r.WeatherStation), [])
+        if r.AirTemperature is not None:
+            values.append(r.AirTemperature)
+    got = daily_station_median(obs).collect()
+    assert len(got) == len(groups)
+    for r in got:
+        values = groups[(r.ObservationDate, r.WeatherStation)]
+        if not values:
+            assert r.MedianAirTemp is None
+        else:
+            assert within_rank(values, r.MedianAirTemp, 0.5, math.ceil(len(values) / 1000))
