@@ -16,7 +16,7 @@ from stationlab.functions.fields import valid_temperature, year_of
 from stationlab.layout import OBSERVATION_COLUMNS, OBSERVATION_LAYOUT, OBSERVATION_SCHEMA, FieldSpec
 from stationlab.operators.decode import decode
 from stationlab.plans.archive import DECODE_OBSERVATIONS_SQL
-from stationlab.operators.temperature import daily_station_median, summary_aggregates
+from stationlab.operators.temperature import daily_station_median, month_summary, summary_aggregates
 from stationlab.operators import visibility
 from stationlab.plans.storage import register_view
 from stationlab.session import scratch_path, spread
@@ -117,6 +117,33 @@ def ingest_partition_replace(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(dataset).select(*OBSERVATION_COLUMNS, F.col("Decade").cast("string"))
 
 
+def decade_month_summary(spark: SparkSession, dataset: str, decade: str, month: int = 2) -> DataFrame:
+    """``month_summary`` of one decade of a Decade-partitioned dataset, reading only that decade's folder."""
+    rows = spark.read.parquet(dataset).where(F.col("Decade") == F.lit(decade))
+    return month_summary(rows, month)
+
+
+def decade_partition_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The February summary of the 1950s, read from a dataset holding both decades as partitions."""
+    dataset = scratch_path(spark, "by-decade")
+    write_decade(load_table(spark, tables_dir, "observations"), dataset, "1960s")
+    write_decade(decode(spread(load_table(spark, tables_dir, "archive_lines"))), dataset, "1950s")
+    return decade_month_summary(spark, dataset, "1950s")
+
+
+DECADE_PARTITION_SUMMARY_SQL = (
+    "WITH decoded AS ("
+    + DECODE_OBSERVATIONS_SQL
+    + """),
+feb AS (SELECT CAST(year(ObservationDate) AS INTEGER) AS Year,
+               CASE WHEN AirTemperature > -999 AND AirTemperature < 999 THEN AirTemperature END AS t
+        FROM decoded WHERE month(ObservationDate) = 2)
+SELECT Year, count(*) AS cnt, avg(t) AS AvgTemp, quantile_disc(t, 0.5) AS MedianAirTemp, stddev_samp(t) AS sd
+FROM feb GROUP BY Year
+"""
+)
+
+
 INGEST_PARTITION_REPLACE_SQL = (
     "WITH decoded AS ("
     + DECODE_OBSERVATIONS_SQL

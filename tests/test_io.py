@@ -158,3 +158,16 @@ def test_rebalanced_partitioned_write_keeps_every_row(spark, obs):
     path = os.path.join(fresh(), "bym-rebalanced")
     write_partitioned(obs.repartition(5), path, rebalance=True)
     assert same_multiset(read_partitioned(spark, path).select(*OBSERVATION_COLUMNS), obs)
+
+
+def test_decade_summary_reads_only_its_decade(spark, obs):
+    from stationlab.operators.temperature import month_summary
+    from stationlab.plans.jobs import decade_month_summary, write_decade
+
+    path = os.path.join(fresh(), "by-decade")
+    write_decade(obs, path, "1960s")
+    write_decade(obs.limit(10), path, "1950s")
+    summary = decade_month_summary(spark, path, "1960s")
+    plan = summary._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(Decade" in plan
+    assert sorted(map(tuple, summary.collect())) == sorted(map(tuple, month_summary(obs, 2).collect()))
