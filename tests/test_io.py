@@ -129,8 +129,6 @@ def test_partitioned_layout_prunes_months(spark, obs):
     plan = feb._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan and "Month" in plan
     assert feb.count() == obs.where(F.month("ObservationDate") == 2).count()
-    undated = [d for d in os.listdir(path) if "__HIVE_DEFAULT_PARTITION__" in d]
-    assert undated == ([] if obs.where(F.col("ObservationDate").isNull()).count() == 0 else undated)
 
 
 def test_month_statistics_prune_the_partitioned_layout(spark, obs):
@@ -171,3 +169,23 @@ def test_decade_summary_reads_only_its_decade(spark, obs):
     plan = summary._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(Decade" in plan
     assert sorted(map(tuple, summary.collect())) == sorted(map(tuple, month_summary(obs, 2).collect()))
+
+
+def test_undated_rows_keep_their_own_partition(spark):
+    import datetime as dt
+
+    base = {f.name: None for f in OBSERVATION_SCHEMA.fields}
+    # Made-up rows: two dated, one undated with an empty station id.
+    rows = [base | {"WeatherStation": "A", "WBAN": "1", "ObservationDate": dt.date(1961, 2, 3)},
+            base | {"WeatherStation": "A", "WBAN": "1", "ObservationDate": dt.date(1961, 3, 3)},
+            base | {"WeatherStation": "", "WBAN": "", "ObservationDate": None}]
+    df = spark.createDataFrame(rows, OBSERVATION_SCHEMA)
+    path = os.path.join(fresh(), "bym")
+    write_partitioned(df, path)
+    assert "Year=__HIVE_DEFAULT_PARTITION__" in os.listdir(path)
+    assert sorted(os.listdir(os.path.join(path, "Year=1961"))) == ["Month=2", "Month=3"]
+    back = read_partitioned(spark, path)
+    undated = back.where(F.col("ObservationDate").isNull()).collect()
+    assert len(undated) == 1 and undated[0].Year is None and undated[0].Month is None
+    assert undated[0].WeatherStation == ""
+    assert same_multiset(back.select(*OBSERVATION_COLUMNS), df)
