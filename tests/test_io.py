@@ -189,3 +189,12 @@ def test_undated_rows_keep_their_own_partition(spark):
     assert len(undated) == 1 and undated[0].Year is None and undated[0].Month is None
     assert undated[0].WeatherStation == ""
     assert same_multiset(back.select(*OBSERVATION_COLUMNS), df)
+
+
+def test_conform_turns_mistyped_values_into_null(spark):
+    # Made-up JSON-like rows: an hour written as text, one of them not a number.
+    df = spark.createDataFrame([("1200", "1961-02-03", 5), ("12a", "not a date", None)],
+                               "ObservationHour string, ObservationDate string, Elevation bigint")
+    rows = conform(df, OBSERVATION_SCHEMA).select("ObservationHour", "ObservationDate", "Elevation").collect()
+    import datetime as dt
+    assert [tuple(r) for r in rows] == [(1200, dt.date(1961, 2, 3), 5), (None, None, None)]
