@@ -137,3 +137,22 @@ def visibility_by_ceiling(df: DataFrame, below: int = 200) -> DataFrame:
         F.count(F.lit(1)).alias("n_known"), F.count(F.when(v < F.lit(below), F.lit(1))).alias("n_low")
     )
     return counts.withColumn("share_low", F.col("n_low") / F.col("n_known"))
+
+
+def low_cloud_fog_days(df: DataFrame, below: int = 200, ceiling_below: int = 300) -> DataFrame:
+    """Per station and year: days with low visibility, and days with it under a low ceiling.
+
+    A fog day has an observation with visibility under ``below`` and a sky
+    ceiling under ``ceiling_below`` at the same time (the ceiling's missing
+    code 99999 and its "unlimited" 22000 are never low).  Days are reduced
+    to one row per station and day before they are counted.
+    """
+    c = F.col("SkyCeilingHeight")
+    rows = low_visibility(df, below).where(F.col("ObservationDate").isNotNull())
+    daily = rows.groupBy("WeatherStation", year_of().alias("Year"), "ObservationDate").agg(
+        F.max(F.coalesce(c < F.lit(ceiling_below), F.lit(False))).alias("fog")
+    )
+    return daily.groupBy("WeatherStation", "Year").agg(
+        F.count(F.lit(1)).alias("low_visibility_days"),
+        F.count(F.when(F.col("fog"), F.lit(1))).alias("fog_days"),
+    )

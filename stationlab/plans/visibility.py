@@ -142,3 +142,18 @@ FROM (SELECT VisibilityDistance,
       FROM observations WHERE VisibilityDistance IS NOT NULL AND VisibilityDistance <> 999999)
 GROUP BY ceiling_band
 """
+
+
+def low_cloud_fog_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Low-visibility days and fog days (low visibility under a low ceiling) per station and year."""
+    return vis.low_cloud_fog_days(_observations(spark, tables_dir))
+
+
+LOW_CLOUD_FOG_DAYS_SQL = """
+SELECT WeatherStation, CAST(year(ObservationDate) AS INTEGER) AS Year,
+       count(DISTINCT ObservationDate) AS low_visibility_days,
+       count(DISTINCT CASE WHEN SkyCeilingHeight < 300 THEN ObservationDate END) AS fog_days
+FROM observations
+WHERE VisibilityDistance < 200 AND ObservationDate IS NOT NULL
+GROUP BY ALL
+"""
