@@ -103,3 +103,20 @@ def test_archive_ingest_and_line_dedupe_resume(spark):
     assert distinct.count() == nonblank.select("line").distinct().count()
     assert distinct.select("line").distinct().count() == distinct.count()
     assert distinct.join(nonblank, ["line", "source_file", "line_no"], "left_anti").count() == 0
+
+
+def test_continuous_ingest_picks_up_files_as_they_arrive(spark):
+    lines = spark.read.parquet(os.path.join(tables_dir("sf0.001"), "archive_lines.parquet"))
+    middle = lines.agg(F.max("line_no")).first()[0] // 2
+    root = tempfile.mkdtemp(prefix="stationlab-stream-")
+    lines.where(F.col("line_no") <= middle).select("line").write.text(f"{root}/text")
+    query = start_archive_ingest(spark, f"{root}/text", f"{root}/decoded", f"{root}/ck",
+                                 available_now=False, interval="1 second")
+    try:
+        query.processAllAvailable()
+        lines.where(F.col("line_no") > middle).select("line").write.mode("append").text(f"{root}/text")
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    decoded = spark.read.schema(OBSERVATION_SCHEMA).parquet(f"{root}/decoded")
+    assert_same_rows(spark_rows(decoded), spark_rows(decode(lines)))
