@@ -120,3 +120,19 @@ def test_continuous_ingest_picks_up_files_as_they_arrive(spark):
         query.stop()
     decoded = spark.read.schema(OBSERVATION_SCHEMA).parquet(f"{root}/decoded")
     assert_same_rows(spark_rows(decoded), spark_rows(decode(lines)))
+
+
+def test_continuous_low_visibility_counts(spark):
+    first, second = observation_rows()
+    root = tempfile.mkdtemp(prefix="stationlab-stream-")
+    spark.createDataFrame(first, OBSERVATION_SCHEMA).coalesce(1).write.parquet(f"{root}/in")
+    query = start_low_visibility_counts(spark, f"{root}/in", f"{root}/out", f"{root}/ck",
+                                        available_now=False, interval="1 second")
+    try:
+        query.processAllAvailable()
+        spark.createDataFrame(second, OBSERVATION_SCHEMA).coalesce(1).write.mode("append").parquet(f"{root}/in")
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    batch = vis.low_visibility_counts(spark.createDataFrame(first + second, OBSERVATION_SCHEMA))
+    assert_same_rows(spark_rows(latest_rows(spark, f"{root}/out", LOW_VISIBILITY_KEYS)), spark_rows(batch))
