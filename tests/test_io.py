@@ -198,3 +198,14 @@ def test_conform_turns_mistyped_values_into_null(spark):
     rows = conform(df, OBSERVATION_SCHEMA).select("ObservationHour", "ObservationDate", "Elevation").collect()
     import datetime as dt
     assert [tuple(r) for r in rows] == [(1200, dt.date(1961, 2, 3), 5), (None, None, None)]
+
+
+def test_spread_only_widens_narrow_inputs(spark):
+    from stationlab.session import spread
+
+    cores = spark.sparkContext.defaultParallelism
+    narrow = spark.range(100).coalesce(1)
+    wide = spark.range(1000).repartition(cores * 2)
+    assert spread(narrow).rdd.getNumPartitions() == cores
+    assert spread(wide) is wide
+    assert sorted(r.id for r in spread(narrow).collect()) == list(range(100))
