@@ -122,3 +122,24 @@ def test_quarantine_job_writes_both_tables(spark):
     assert {r.line_no for r in decoded.collect()} == {1, 2, 3}
     flagged = {(r.line_no, r.reason) for r in spark.read.parquet(f"{root}/quarantine").collect()}
     assert flagged == {(2, "short"), (3, "bad_date")}
+
+
+def test_layout_table_with_an_unknown_kind_is_refused(spark):
+    import pytest
+
+    # Made-up layout rows: the second names a kind the decoder does not know.
+    layout = spark.createDataFrame(
+        [(1, "Station", 5, 6, "string", None, None), (2, "When", 16, 8, "timestamp", None, None)],
+        "field_no long, name string, start_pos int, width int, kind string, divisor int, missing_value double",
+    )
+    with pytest.raises(ValueError, match="unknown kind"):
+        layout_from_table(layout)
+
+
+def test_a_layout_as_data_decodes_any_fixed_width_feed(spark):
+    from stationlab.layout import FieldSpec
+
+    # A made-up two-field feed: a code and a value in hundredths.
+    feed = (FieldSpec("Code", 1, 3, "string"), FieldSpec("Value", 4, 5, "double", 100))
+    rows = decode(lines_df(spark, ["AB1-0150", "XYZ 12  ", "QQ"]), feed).collect()
+    assert [(r.Code, r.Value) for r in rows] == [("AB1", -1.5), ("XYZ", 0.12), ("QQ", None)]
