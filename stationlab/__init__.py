@@ -13,6 +13,8 @@ Layout:
 - ``sources``     readers and writers for text, CSV, JSON, Parquet and JDBC
 - ``plans``       end-to-end jobs over a folder of tables
 - ``streaming``   Structured Streaming versions of the ingest and the aggregates
+
+``python -m stationlab --help`` lists the jobs that run from the command line.
 """
 
 from stationlab.layout import (
