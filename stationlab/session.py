@@ -2,13 +2,12 @@
 
 Jobs that must write before they can answer (round trips, lineage cuts) write
 under the shared folder the cluster names in ``spark.checkpoint.dir``.  The
-setting is read from the session; only a local-mode session without one gets
-a fresh folder of its own, since there every task sees the same disk.
+setting must be there when the session is built; without it these jobs stop
+with an error instead of writing to a folder that other machines cannot see.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +24,7 @@ def _context(spark: SparkSession):
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session (set on a local session if absent)."""
+    """The shared checkpoint folder of the session."""
     sc = _context(spark)
     root = sc.getConf().get(CHECKPOINT_KEY, None) if sc is not None else None
     if not root:
@@ -34,12 +33,9 @@ def checkpoint_root(spark: SparkSession) -> str:
         except Exception:
             root = None
     if not root:
-        if sc is None or not sc.master.startswith("local"):
-            raise RuntimeError(
-                f"{CHECKPOINT_KEY} is not set; point it at a folder every executor can reach"
-            )
-        root = tempfile.mkdtemp(prefix="stationlab-checkpoints-")
-        spark.conf.set(CHECKPOINT_KEY, root)
+        raise RuntimeError(
+            f"{CHECKPOINT_KEY} is not set; build the session with it, naming a folder every executor can reach"
+        )
     if sc is not None and sc.getCheckpointDir() is None:
         sc.setCheckpointDir(root)
     return root.rstrip("/")
@@ -50,6 +46,17 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/stationlab/{name}-{uuid.uuid4().hex}"
 
 
+def written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` saved as Parquet under the shared folder and read back.
+
+    Cuts the lineage: later jobs reread the files instead of computing the
+    rows again, also after executors are lost.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Rows spread round-robin over all cores when the input arrives in fewer splits than that.
 
