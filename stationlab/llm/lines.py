@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -39,18 +41,23 @@ def frequent_lines(docs: DataFrame, text_col: str = "text", min_docs: int = 10)
 
 
 def drop_frequent_lines(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_docs: int = 10
+    docs: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    min_docs: int = 10,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """Remove every line held by ``min_docs`` documents or more, in all of them.
 
     Returns one row per document: the id, ``kept_text`` (other lines in their
     order, joined by newlines; '' if none is left), ``n_lines`` before dropping
     and ``n_dropped``.  Blank lines are never dropped.  Null texts count as
-    empty.  Other columns of ``docs`` are ignored.  Ids should be unique;
-    repeated or null ids are treated as separate documents that drop the same
-    lines.
+    empty.  Columns named in ``carry`` come back in a struct ``carried``; others
+    are ignored.  Ids should be unique; rows that share an id, or have none,
+    are separate documents that drop the same lines.
     """
-    own = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    carried = F.struct(*[F.col(f"`{c}`") for c in carry]) if carry else F.lit(None)
+    own = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), carried.alias("carried"))
     # A saved table has a known size, so Spark broadcasts the keys only while they are few.
     frequent = written(frequent_lines(own, "text", min_docs).select("key"), "frequent-lines")
     keys = F.array_distinct(F.transform(split_lines(F.col("text")), line_key))
@@ -65,9 +72,10 @@ def drop_frequent_lines(
     kept = F.when(F.col("drop").isNull(), lines).otherwise(
         F.filter(lines, lambda x: ~F.coalesce(F.array_contains("drop", line_key(x)), F.lit(False)))
     )
-    return joined.select("id", lines.alias("lines"), kept.alias("kept")).select(
+    return joined.select("id", "carried", lines.alias("lines"), kept.alias("kept")).select(
         F.col("id").alias(id_col),
         F.array_join("kept", "\n").alias("kept_text"),
         F.size("lines").cast("long").alias("n_lines"),
         (F.size("lines") - F.size("kept")).cast("long").alias("n_dropped"),
+        *(["carried"] if carry else []),
     )
