@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationlab.llm.hashing import Spans
+from stationlab.llm.run_index import RunLengthIndex
 from stationlab.session import written
 
 ANCHOR = 20  # bytes of the strings that place a window
@@ -99,12 +100,19 @@ def repeated_windows(size: int):
     """A function that finds, among the slices of some anchors, the windows that occur earlier."""
 
     def find(rows: pd.DataFrame) -> pd.DataFrame:
-        windows = window_rows(rows, size).sort_values(["hash", "id", "start"])
-        later = windows[windows["hash"].eq(windows["hash"].shift())].sort_values(["id", "start"])
-        # Neighbouring windows come out as one row.
-        opens = ~(later["id"].eq(later["id"].shift()) & later["start"].eq(later["start"].shift() + 1))
-        runs = later[opens][["id", "start"]]
-        return runs.assign(windows=np.diff(np.append(np.flatnonzero(opens), len(later))))
+        rows = rows.sort_values(["id", "start"])  # so that earlier in the index is earlier in the corpus
+        index = RunLengthIndex(list(rows["bytes"]))
+        later = index.repeats(size)
+        opens = np.flatnonzero(np.diff(later, prepend=-2) != 1)  # neighbouring windows come out as one row
+        slot = np.searchsorted(index.ends, later[opens])
+        offset = later[opens] - np.concatenate([[0], index.ends + 1])[slot]
+        return pd.DataFrame(
+            {
+                "id": rows["id"].to_numpy()[slot],
+                "start": rows["start"].to_numpy()[slot] + offset,
+                "windows": np.diff(np.append(opens, len(later))),
+            }
+        )
 
     return find
 
@@ -115,7 +123,7 @@ def drop_repeats(
     text_col: str = "text",
     size: int = 100,
     busy_anchor: int = 10_000,
-    group_rows: int = 20_000,
+    group_rows: int = 8_000,
 ) -> DataFrame:
     """Remove every byte covered by a string of ``size`` bytes that also starts earlier.
 
@@ -128,9 +136,10 @@ def drop_repeats(
 
     Segments of windows are dealt out by their anchor.  Equal segments need no
     text: all but the first are repeated.  Where an anchor has different
-    segments, one of each is compared window by window, many anchors to a
-    task.  The windows of an anchor with more than ``busy_anchor`` different
-    segments are dealt out one by one instead.
+    segments, one of each goes into a run-length index, many anchors to an
+    index, which finds their long matches.  The windows of an anchor with more
+    than ``busy_anchor`` different segments are dealt out one by one instead, so
+    that no task has to hold them.
     """
     own = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     cut = own.where("id is not null").mapInPandas(
