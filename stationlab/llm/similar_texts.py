@@ -5,8 +5,9 @@ two sets agree in each position with the probability of their similarity.  A
 run starts with all sets in one bucket and splits it by a few positions drawn
 at random: sets that share the value go on together.  On average one copy of a
 pair at the threshold survives each split.  Buckets that have become small are
-compared pair by pair, larger ones are split again, and independent runs make
-it unlikely that a pair is missed in all of them.
+compared pair by pair.  In larger ones, near copies of the first set are linked
+to it and leave, and the others are split again.  Independent runs make it
+unlikely that a pair is missed in all of them.
 
 Candidates only tell which texts belong to the same class.  Within each class,
 every pair is then compared once by its full sets, so links are exact.
@@ -28,8 +29,12 @@ from stationlab.session import written
 WORDS = 5
 POSITIONS = 64  # min-hashes in a sketch
 RUNS = 16  # at a similarity of 0.8, a pair shares no bucket in a run with probability 0.53, in 16 runs 0.00004
-FIRST_SPLITS, MOST_SPLITS = 2, 12
+FIRST_SPLITS, MOST_SPLITS = 2, 6
 SMALL_BUCKET = 64
+# In a larger bucket, sets this close to its first set leave, and sets that may be similar to one
+# that left are linked to the first set.  Jaccard distances obey the triangle inequality, so a set
+# similar to one that left is no further than 0.2 + 0.15 from the first; the rest is sampling error.
+LEAVES, LINKED = 0.85 * POSITIONS, 0.5 * POSITIONS
 PART = 1 << 17  # words hashed at a time
 BLOCK_ROWS = 1024  # texts of a class compared with each other by one task
 FACTORS = np.random.default_rng(5).integers(0, 1 << 63, POSITIONS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -117,6 +122,10 @@ def candidate_links(sets: DataFrame, threshold: float) -> DataFrame:
         rows, new = split_paths(paths.to_numpy(np.int64).view(np.uint64), unpack(sketches), threshold)
         return pd.Series(np.split(new.view(np.int64), np.searchsorted(rows, np.arange(1, len(paths)))), dtype=object)
 
+    @F.pandas_udf("int")
+    def agreement(a: pd.Series, b: pd.Series) -> pd.Series:
+        return pd.Series((unpack(a) == unpack(b)).sum(axis=1), dtype="int32")
+
     found = []
     placed = written(sets.select("id", F.explode(first_paths("sketch")).alias("path")), "paths")
     for splits in range(FIRST_SPLITS, MOST_SPLITS + 1):
@@ -126,15 +135,21 @@ def candidate_links(sets: DataFrame, threshold: float) -> DataFrame:
         found.append(
             small.repartition("path").sortWithinPartitions("path").mapInPandas(compare_buckets(threshold), "id long, to long")
         )
-        large = shared.where(F.col("n") > SMALL_BUCKET)
+        first = sets.select(F.col("id").alias("low"), F.col("sketch").alias("low_sketch"))
+        large = written(
+            shared.where(F.col("n") > SMALL_BUCKET)
+            .join(sets, "id")
+            .join(first, "low")
+            .select("path", "id", "low", "sketch", agreement("sketch", "low_sketch").alias("agree")),
+            "large-buckets",
+        )
         if large.isEmpty():
             break
-        if splits == MOST_SPLITS:
-            # Sets that agree in so many positions are close to each other: one class.
-            found.append(large.select("id", F.col("low").alias("to")))
-        else:
-            again = large.select("path", "id").join(sets, "id")
-            placed = written(again.select("id", F.explode(next_paths("path", "sketch")).alias("path")), "paths")
+        # Sets that still share a large bucket after the last split agree in many positions: one class.
+        least = 0 if splits == MOST_SPLITS else LINKED
+        found.append(large.where(F.col("agree") >= least).select("id", F.col("low").alias("to")).distinct())
+        again = large.where(F.col("agree") < LEAVES).select("id", F.explode(next_paths("path", "sketch")).alias("path"))
+        placed = written(again, "paths") if splits < MOST_SPLITS else placed
     links = found[0]
     for more in found[1:]:
         links = links.union(more)
