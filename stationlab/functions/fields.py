@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stationlab.layout import DATE_FORMAT, TEMPERATURE_HIGH, TEMPERATURE_LOW, FieldSpec
 
 # A numeric field, once its spaces are trimmed: an optional sign and digits.
-SIGNED_DIGITS = r"^[+-]?[0-9]+$"
+SIGNED_DIGITS = r"^[+-]?[0-9]+\z"
 # A date field: exactly eight digits, yyyyMMdd.
 EIGHT_DIGITS = r"^[0-9]{8}$"
 

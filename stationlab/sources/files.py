@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -106,6 +107,9 @@ def write_table(
     if compression is not None:
         writer = writer.option("compression", compression)
     if fmt == "csv":
+        # Spark's writer would strip spaces at both ends of a string.
+        for side in ("ignoreLeadingWhiteSpace", "ignoreTrailingWhiteSpace"):
+            writer = writer.option(side, options.get(side, False))
         writer = writer.option("header", header)
     if max_records_per_file is not None:
         writer = writer.option("maxRecordsPerFile", max_records_per_file)
@@ -114,6 +118,17 @@ def write_table(
     writer.format(fmt).save(path)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there, in any file system Spark can read."""
+    try:
+        spark.read.text(path).schema
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return False
+        raise
+    return True
+
+
 def convert(
     spark: SparkSession,
     src: str,
