@@ -1,17 +1,17 @@
 """Streaming aggregates over observation files that keep arriving.
 
-Running aggregates use update mode: each micro-batch writes only the groups
-it changed, tagged with the batch id, into its own ``batch_id=N`` folder.
-Writing a batch replaces that folder, so a batch replayed after a failure
-is written once.  The current result is, per group, the row of the latest
-batch (``latest_rows``).
+Running aggregates use update mode: each micro-batch brings the groups it
+changed.  They are merged into the current result, which two folders hold in
+turn: a batch reads the folder of the batch before it and replaces the other
+one.  A batch replayed after a failure finds the same input again, and the
+number of files stays the same however long the stream runs.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -19,6 +19,7 @@ from stationlab.functions.fields import valid_temperature, year_of
 from stationlab.layout import OBSERVATION_SCHEMA
 from stationlab.operators.filters import in_month
 from stationlab.operators.visibility import low_visibility_counts
+from stationlab.sources.files import path_exists
 
 
 def _observation_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None) -> DataFrame:
@@ -28,29 +29,53 @@ def _observation_stream(spark: SparkSession, source_dir: str, max_files_per_trig
     return reader.load(source_dir)
 
 
-def _batch_writer(dest: str):
+def _result_folder(dest: str, batch_id: int) -> str:
+    return f"{dest.rstrip('/')}/current-{batch_id % 2}"
+
+
+def _merge_into(dest: str, keys: Sequence[str]):
+    """A batch function that replaces changed groups in the current result."""
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{dest.rstrip('/')}/batch_id={batch_id}")
+        spark, before = batch.sparkSession, _result_folder(dest, batch_id - 1)
+        if batch_id > 0 and path_exists(spark, before):
+            same = [F.col(f"old.{k}").eqNullSafe(F.col(f"new.{k}")) for k in keys]
+            old = spark.read.parquet(before).drop("batch_id")
+            kept = old.alias("old").join(batch.select(*keys).alias("new"), same, "left_anti")
+            batch = kept.unionByName(batch)
+        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(_result_folder(dest, batch_id))
 
     return write
 
 
-def _start(df: DataFrame, dest: str, checkpoint: str, mode: str, available_now: bool, interval: str | None):
-    writer = df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(_batch_writer(dest))
+def _claim(spark: SparkSession, dest: str, checkpoint: str) -> None:
+    """Tie a result folder to its checkpoint; batch numbers of another one would not fit it."""
+    owner = f"{dest.rstrip('/')}/owner"
+    if path_exists(spark, owner):
+        if spark.read.text(owner).first()[0] != checkpoint:
+            raise ValueError(f"{dest} holds the result of a stream with another checkpoint")
+    elif path_exists(spark, _result_folder(dest, 0)):
+        raise ValueError(f"{dest} holds a result of unknown origin")
+    else:
+        spark.createDataFrame([(checkpoint,)], "value string").coalesce(1).write.text(owner)
+
+
+def _start(
+    df: DataFrame, dest: str, checkpoint: str, keys: Sequence[str], available_now: bool, interval: str | None
+) -> StreamingQuery:
+    _claim(df.sparkSession, dest, checkpoint)
+    writer = df.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+    writer = writer.foreachBatch(_merge_into(dest, keys))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval or "1 minute")
     return writer.start()
 
 
-def latest_rows(spark: SparkSession, dest: str, keys: Sequence[str]) -> DataFrame:
-    """Per group, the row written by the latest micro-batch (``batch_id`` dropped).
-
-    A hash aggregate on the group keys with ``max_by`` over the batch id, so
-    no group's history is ever gathered in one place.
-    """
-    history = spark.read.parquet(dest)
-    values = [c for c in history.columns if c not in keys and c != "batch_id"]
-    latest = history.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("v"))
-    return latest.select(*keys, *[F.col("v")[c].alias(c) for c in values])
+def latest_rows(spark: SparkSession, dest: str) -> DataFrame:
+    """The current result: the rows of the latest complete batch."""
+    held = [p for p in (_result_folder(dest, i) for i in (0, 1)) if path_exists(spark, p)]
+    both = spark.read.parquet(*held)
+    latest = both.agg(F.max("batch_id")).first()[0]
+    return both.where(F.col("batch_id") == F.lit(latest)).drop("batch_id")
 
 
 def start_low_visibility_counts(
@@ -69,7 +94,7 @@ def start_low_visibility_counts(
     update their group's count.
     """
     counts = low_visibility_counts(_observation_stream(spark, source_dir, max_files_per_trigger), below)
-    return _start(counts, dest, checkpoint, "update", available_now, interval)
+    return _start(counts, dest, checkpoint, LOW_VISIBILITY_KEYS, available_now, interval)
 
 
 LOW_VISIBILITY_KEYS = ("WeatherStation", "VisibilityDistance", "Year")
@@ -95,29 +120,32 @@ def start_month_summary(
     rows = in_month(_observation_stream(spark, source_dir, max_files_per_trigger), month)
     keyed = rows.select(year_of().alias("Year"), F.when(valid_temperature(), F.col("AirTemperature")).alias("temp"))
     counts = keyed.groupBy("Year", "temp").agg(F.count(F.lit(1)).alias("n"))
-    return _start(counts, dest, checkpoint, "update", available_now, interval)
+    return _start(counts, dest, checkpoint, MONTH_COUNT_KEYS, available_now, interval)
 
 
 MONTH_COUNT_KEYS = ("Year", "temp")
 
 
-def _weighted(values: Column, weights: Column) -> Column:
-    return F.sum(values * weights)
-
-
 def month_summary_from_counts(counts: DataFrame) -> DataFrame:
     """Count, mean, exact median and sample deviation per year from (Year, temp, n) value counts.
 
     The median is the smallest value whose cumulative count reaches
     ceil(n/2); the window runs over one row per distinct value of a year.
     """
-    t, n = F.col("temp"), F.col("n")
-    valid_n = F.when(t.isNotNull(), n)
-    stats = counts.groupBy("Year").agg(
-        F.sum(n).alias("cnt"),
-        F.sum(valid_n).alias("n_valid"),
-        _weighted(t, n).alias("s1"),
-        _weighted(t * t, n).alias("s2"),
+    t, n, year = F.col("temp"), F.col("n"), Window.partitionBy("Year")
+    # Measured from the year's lowest value, equal temperatures have a deviation of exactly 0.
+    n_valid = F.sum(F.when(t.isNotNull(), n)).over(year)
+    mean = F.min(t).over(year) + F.sum((t - F.col("low")) * n).over(year) / n_valid
+    stats = (
+        counts.withColumn("low", F.min(t).over(year))
+        .withColumn("mean", mean)
+        .groupBy("Year")
+        .agg(
+            F.sum(n).alias("cnt"),
+            F.sum(F.when(t.isNotNull(), n)).alias("n_valid"),
+            F.first("mean").alias("mean"),
+            F.sum(n * (t - F.col("mean")) * (t - F.col("mean"))).alias("squares"),
+        )
     )
     valid = counts.where(t.isNotNull())
     w = Window.partitionBy("Year").orderBy("temp").rowsBetween(Window.unboundedPreceding, 0)
@@ -125,14 +153,11 @@ def month_summary_from_counts(counts: DataFrame) -> DataFrame:
     medians = cumulative.where(F.col("cum") >= F.ceil(F.col("total") / 2)).groupBy("Year").agg(
         F.min("temp").alias("MedianAirTemp")
     )
-    nv = F.col("n_valid")
-    mean = F.col("s1") / nv
-    variance = (F.col("s2") - F.col("s1") * F.col("s1") / nv) / (nv - 1)
     summary = stats.select(
         "Year",
         F.col("cnt").cast("bigint").alias("cnt"),
-        F.when(nv > 0, mean).alias("AvgTemp"),
-        F.when(nv > 1, F.sqrt(F.greatest(variance, F.lit(0.0)))).alias("sd"),
+        F.col("mean").alias("AvgTemp"),
+        F.when(F.col("n_valid") > 1, F.sqrt(F.col("squares") / (F.col("n_valid") - 1))).alias("sd"),
     )
     return summary.join(medians, "Year", "left").select("Year", "cnt", "AvgTemp", "MedianAirTemp", "sd")
 

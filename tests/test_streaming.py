@@ -4,6 +4,7 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from stationlab.layout import OBSERVATION_SCHEMA
@@ -19,7 +20,6 @@ from stationlab.streaming import (
     start_low_visibility_counts,
     start_month_summary,
 )
-from stationlab.streaming.aggregates import LOW_VISIBILITY_KEYS, MONTH_COUNT_KEYS
 from stationlab.streaming.ingest import ARCHIVE_LINE_SCHEMA
 from tests.support import assert_same_rows, spark_rows, tables_dir
 
@@ -53,13 +53,13 @@ def test_low_visibility_counts_survive_a_restart(spark):
     first, second = observation_rows()
     out = run_twice(spark, start_low_visibility_counts, [first, second], max_files_per_trigger=1)
     batch = vis.low_visibility_counts(spark.createDataFrame(first + second, OBSERVATION_SCHEMA))
-    assert_same_rows(spark_rows(latest_rows(spark, out, LOW_VISIBILITY_KEYS)), spark_rows(batch))
+    assert_same_rows(spark_rows(latest_rows(spark, out)), spark_rows(batch))
 
 
 def test_month_summary_survives_a_restart(spark):
     first, second = observation_rows()
     out = run_twice(spark, start_month_summary, [first, second])
-    got = month_summary_from_counts(latest_rows(spark, out, MONTH_COUNT_KEYS))
+    got = month_summary_from_counts(latest_rows(spark, out))
     want = temp.month_summary(spark.createDataFrame(first + second, OBSERVATION_SCHEMA))
     assert_same_rows(spark_rows(got), spark_rows(want))
 
@@ -135,4 +135,21 @@ def test_continuous_low_visibility_counts(spark):
     finally:
         query.stop()
     batch = vis.low_visibility_counts(spark.createDataFrame(first + second, OBSERVATION_SCHEMA))
-    assert_same_rows(spark_rows(latest_rows(spark, f"{root}/out", LOW_VISIBILITY_KEYS)), spark_rows(batch))
+    assert_same_rows(spark_rows(latest_rows(spark, f"{root}/out")), spark_rows(batch))
+
+
+def test_running_result_stays_bounded_and_belongs_to_its_checkpoint(spark):
+    first, second = observation_rows()
+    out = run_twice(spark, start_low_visibility_counts, [first, second] * 3)
+    assert sorted(os.listdir(out)) == ["current-0", "current-1", "owner"]
+    batch = vis.low_visibility_counts(spark.createDataFrame((first + second) * 3, OBSERVATION_SCHEMA))
+    assert_same_rows(spark_rows(latest_rows(spark, out)), spark_rows(batch))
+    with pytest.raises(ValueError):
+        start_low_visibility_counts(spark, out.replace("/out", "/in"), out, out.replace("/out", "/other"))
+
+
+def test_equal_temperatures_have_no_deviation(spark):
+    counts = spark.createDataFrame([(1961, 25.3, 5), (1961, None, 2), (1962, None, 1)], "Year int, temp double, n long")
+    rows = {r.Year: r for r in month_summary_from_counts(counts).collect()}
+    assert (rows[1961].cnt, rows[1961].AvgTemp, rows[1961].sd) == (7, 25.3, 0.0)
+    assert (rows[1962].cnt, rows[1962].AvgTemp, rows[1962].sd) == (1, None, None)
