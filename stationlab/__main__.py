@@ -18,7 +18,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
-from stationlab.plans import database, jobs
+from stationlab.plans import database, jobs, storage
 
 
 def _mode(args: argparse.Namespace) -> str:
@@ -58,6 +58,12 @@ def build_parser() -> argparse.ArgumentParser:
     p.add_argument("source", help="decoded Parquet dataset")
     p.add_argument("url", help="JDBC URL; user and password come from the environment")
     p.add_argument("table")
+    p.add_argument("--overwrite", action="store_true", required=True, help="confirms that the table's rows go")
+
+    p = sub.add_parser("read-back", help="copy the observations to CSV, JSON and Parquet and count the rows read back")
+    p.add_argument("source", help="decoded Parquet dataset")
+    p.add_argument("dest", help="folder that receives one subfolder per format")
+    p.add_argument("--overwrite", action="store_true")
     return parser
 
 
@@ -77,6 +83,9 @@ def run(argv: Sequence[str], spark: SparkSession | None = None) -> dict[str, str
     if args.job == "low-visibility-report":
         jobs.low_visibility_report(spark, args.source, args.dest, args.below, args.top, mode=_mode(args)).show()
         return {"report": args.dest}
+    if args.job == "read-back":
+        storage.read_back(spark, args.source, args.dest, mode=_mode(args)).groupBy("format").count().show()
+        return {"copies": args.dest}
     database.load_observations(spark, args.source, args.url, args.table)
     return {"table": args.table}
 

@@ -15,10 +15,6 @@ from pyspark.sql import functions as F
 from stationlab.functions.fields import valid_temperature
 from stationlab.layout import MISSING_CODES
 
-# Largest number of distinct calendar days a set of date ranges may cover
-# before the range filter stops broadcasting the day list.
-BROADCAST_DAY_LIMIT = 200_000
-
 
 def low_visibility(df: DataFrame, below: int = 200) -> DataFrame:
     """Rows whose visibility is strictly under ``below`` (NULL and the 999999 code never are)."""
@@ -66,16 +62,14 @@ def in_date_ranges(
     date_col: str = "ObservationDate",
     start_col: str = "start_date",
     end_col: str = "end_date",
-    broadcast_day_limit: int = BROADCAST_DAY_LIMIT,
 ) -> DataFrame:
     """Rows whose date lies in at least one [start, end) range, each row once.
 
     The ranges become the set of distinct days they cover, so overlapping or
     repeated ranges cannot repeat a row and the test is an equi semi-join on
     the date.  The covered span is also applied as a plain range predicate,
-    which Parquet pushes down.  The day list is broadcast only when its
-    measured size is within ``broadcast_day_limit``; otherwise the semi-join
-    shuffles both sides on the date.
+    which Parquet pushes down.  Adaptive execution measures the day list and
+    broadcasts it if it is small.
     """
     days = covered_days(ranges, start_col, end_col)
     stats = days.agg(F.count("*").alias("n"), F.min("day").alias("lo"), F.max("day").alias("hi")).first()
@@ -83,5 +77,4 @@ def in_date_ranges(
         return df.where(F.lit(False))
     d = F.col(date_col)
     bounded = df.where((d >= F.lit(stats["lo"])) & (d <= F.lit(stats["hi"])))
-    side = F.broadcast(days) if stats["n"] <= broadcast_day_limit else days
-    return bounded.join(side, bounded[date_col] == side["day"], "left_semi")
+    return bounded.join(days, bounded[date_col] == days["day"], "left_semi")

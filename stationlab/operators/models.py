@@ -69,17 +69,18 @@ def station_climate_clusters(df: DataFrame, k: int = 4, seed: int = 7, max_iter:
 
     Output: station, cluster id, observed months, annual mean, and its
     coldest and warmest monthly means.  With fewer stations than ``k`` every
-    station forms its own cluster.
+    station forms its own cluster; a single station is cluster 0.
     """
     # One row per station, reused by the count, the k-means passes and the final assignment.
     profiles = monthly_profiles(df).persist()
     n_stations = profiles.count()
-    if n_stations == 0:
-        return profiles.select("WeatherStation", F.lit(0).alias("cluster"), "n_months", "annual_mean")
     features = [f"m{m}" for m in MONTHS]
-    assembled = VectorAssembler(inputCols=features, outputCol="features").transform(profiles)
-    model = KMeans(k=min(k, n_stations), seed=seed, maxIter=max_iter, featuresCol="features").fit(assembled)
-    clustered = model.transform(assembled)
+    if n_stations < 2:  # nothing to tell apart
+        clustered = profiles.withColumn("prediction", F.lit(0))
+    else:
+        assembled = VectorAssembler(inputCols=features, outputCol="features").transform(profiles)
+        model = KMeans(k=min(k, n_stations), seed=seed, maxIter=max_iter, featuresCol="features").fit(assembled)
+        clustered = model.transform(assembled)
     return clustered.select(
         "WeatherStation",
         F.col("prediction").cast("int").alias("cluster"),

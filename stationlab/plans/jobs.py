@@ -6,7 +6,6 @@ here names a particular bucket or folder.
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,11 +15,16 @@ from stationlab.functions.fields import valid_temperature, year_of
 from stationlab.layout import OBSERVATION_COLUMNS, OBSERVATION_LAYOUT, OBSERVATION_SCHEMA, FieldSpec
 from stationlab.operators.decode import decode
 from stationlab.plans.archive import DECODE_OBSERVATIONS_SQL
-from stationlab.operators.temperature import daily_station_median, month_summary, summary_aggregates
+from stationlab.operators.temperature import (
+    daily_station_median,
+    month_summary,
+    station_month_stddev,
+    summary_aggregates,
+)
 from stationlab.operators import visibility
 from stationlab.plans.storage import register_view
-from stationlab.session import scratch_path, spread
-from stationlab.sources.files import read_records, read_table, write_table
+from stationlab.session import scratch_path, spread, written
+from stationlab.sources.files import path_exists, read_records, read_table, write_table
 from stationlab.sources.tables import load_table, table_path
 
 # Output layouts of the ingest job, by folder name.
@@ -54,11 +58,15 @@ def ingest_lines(
     """Decode archive lines and save the table in each of ``layouts`` under ``dest``.
 
     The text is parsed once: Parquet is written first and every other layout
-    is copied from it (a columnar scan, no re-decoding).  Each save fails when
-    its folder exists, unless ``mode="overwrite"``; an overwriting rerun after
-    a stop replaces partial folders with complete ones.
+    is copied from it (a columnar scan, no re-decoding).  If any of the folders
+    exists, nothing is written, unless ``mode="overwrite"``; an overwriting rerun
+    after a stop replaces partial folders with complete ones.
     """
     paths = {name: f"{dest.rstrip('/')}/{name}" for name in layouts}
+    if mode != "overwrite":
+        present = [path for path in paths.values() if path_exists(lines.sparkSession, path)]
+        if present:
+            raise FileExistsError(f"already there: {', '.join(present)}")
     decoded = decode(spread(lines), layout)
     if "parquet" in paths:
         save_layout(decoded, paths["parquet"], "parquet", mode)
@@ -90,21 +98,11 @@ def read_layout(spark: SparkSession, path: str, layout: str) -> DataFrame:
 def write_decade(decoded: DataFrame, dataset: str, decade: str) -> None:
     """Replace one ``Decade`` partition of a dataset, leaving every other decade untouched.
 
-    Replacing that partition is what the caller asks for: its earlier files
-    are deleted, and nothing outside it is.
-
-    Dynamic partition overwrite deletes only the partitions the write
-    produces, and the commit protocol publishes the new files at the end, so
-    a rerun of the same decade leaves no duplicate or partial rows.
+    Replacing that partition is what the caller asks for: its folder is
+    overwritten, also when the new archive has no rows, and nothing outside it
+    changes.
     """
-    (
-        decoded.select(*OBSERVATION_COLUMNS)
-        .withColumn("Decade", F.lit(decade))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("Decade")
-        .parquet(dataset)
-    )
+    write_table(decoded.select(*OBSERVATION_COLUMNS), f"{dataset.rstrip('/')}/Decade={decade}", "parquet", mode="overwrite")
 
 
 def ingest_partition_replace(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -185,22 +183,17 @@ ORDER BY Year DESC NULLS LAST, WeatherStation, VisibilityDistance
 LIMIT 10
 """
 
-# The February statistics in Spark SQL over a registered view.  Months are
-# compared with an integer; valid temperatures lie strictly inside (-999, 999).
-_VIEW_COUNT = "SELECT year(ObservationDate) AS Year, count(*) AS cnt FROM {view} WHERE month(ObservationDate) = {month} GROUP BY Year"
-_VIEW_AVG = (
-    "SELECT year(ObservationDate) AS Year, avg(AirTemperature) AS AvgTemp FROM {view} "
-    "WHERE month(ObservationDate) = {month} AND AirTemperature > -999 AND AirTemperature < 999 GROUP BY Year"
-)
-_VIEW_STDDEV = (
-    "SELECT year(ObservationDate) AS Year, stddev_samp(AirTemperature) AS sd FROM {view} "
-    "WHERE month(ObservationDate) = {month} AND AirTemperature > -999 AND AirTemperature < 999 GROUP BY Year"
-)
-_VIEW_STATION_STDDEV = (
-    "SELECT year(ObservationDate) AS Year, WeatherStation AS Station_id, stddev_samp(AirTemperature) AS sd_st "
-    "FROM {view} WHERE month(ObservationDate) = {month} AND AirTemperature > -999 AND AirTemperature < 999 "
-    "GROUP BY Year, WeatherStation"
+# One scan answers all questions about a year.  A missing temperature counts as
+# a record, but not in the mean or deviation.
+YEARLY_STATISTICS = """
+SELECT Year, count(*) AS cnt, count(known) AS n_known, avg(known) AS AvgTemp, stddev_samp(known) AS sd
+FROM (
+  SELECT year(ObservationDate) AS Year, CASE WHEN abs(AirTemperature) < 999 THEN AirTemperature END AS known
+  FROM {view}
+  WHERE month(ObservationDate) = {month}
 )
+GROUP BY ALL
+"""
 
 
 def february_statistics(
@@ -219,18 +212,21 @@ def february_statistics(
     per-station deviation is returned for display only.
     """
     register_view(spark.read.parquet(source), view)
+    observations = spark.table(view)
+    yearly = written(spark.sql(YEARLY_STATISTICS.format(view=view, month=month)), "yearly")
+    known = yearly.where("n_known > 0")
     results = {
-        "count": spark.sql(_VIEW_COUNT.format(view=view, month=month)),
-        "avg": spark.sql(_VIEW_AVG.format(view=view, month=month)),
-        "median": daily_station_median(spark.table(view)),
-        "stddev": spark.sql(_VIEW_STDDEV.format(view=view, month=month)),
+        "count": yearly.select("Year", "cnt"),
+        "avg": known.select("Year", "AvgTemp"),
+        "median": daily_station_median(observations),
+        "stddev": known.select("Year", "sd"),
     }
     saved = {}
     for name, df in results.items():
         path = f"{dest.rstrip('/')}/{name}"
         write_table(df, path, "parquet", mode=mode)
         saved[name] = spark.read.parquet(path)
-    saved["station_stddev"] = spark.sql(_VIEW_STATION_STDDEV.format(view=view, month=month))
+    saved["station_stddev"] = station_month_stddev(observations, month)
     return saved
 
 
@@ -274,31 +270,14 @@ FROM observations GROUP BY WeatherStation, ObservationDate
 """
 
 
-def month_ranges(first_year: int, last_year: int, month: int) -> list[tuple[dt.date, dt.date]]:
-    """[first day of ``month``, first day of the next month) for every year of a span."""
-    ranges = []
-    for year in range(first_year, last_year + 1):
-        start = dt.date(year, month, 1)
-        end = dt.date(year + (month == 12), month % 12 + 1, 1)
-        ranges.append((start, end))
-    return ranges
-
-
-def in_month_by_ranges(df: DataFrame, month: int = 2, date_col: str = "ObservationDate") -> DataFrame:
-    """Rows of calendar ``month`` chosen by literal date ranges, one per year of the data's span.
+def in_own_month(df: DataFrame, month: int = 2, date_col: str = "ObservationDate") -> DataFrame:
+    """Rows dated from the first day of ``month`` of their own year to the first day of the next month.
 
-    The span is one min/max aggregate over the date column (two values to
-    the driver).  Literal range predicates reach the Parquet reader, so row
-    groups outside every month range are skipped.
+    The test has the same size whatever years the dates span.
     """
-    span = df.agg(F.min(date_col).alias("lo"), F.max(date_col).alias("hi")).first()
-    if span["lo"] is None:
-        return df.where(F.lit(False))
-    d = F.col(date_col)
-    cond = F.lit(False)
-    for start, end in month_ranges(span["lo"].year, span["hi"].year, month):
-        cond = cond | ((d >= F.lit(start)) & (d < F.lit(end)))
-    return df.where(cond)
+    date = F.col(date_col)
+    start = F.make_date(F.year(date), F.lit(month), F.lit(1))
+    return df.where((date >= start) & (date <= F.last_day(start)))
 
 
 def february_report(
@@ -308,7 +287,7 @@ def february_report(
 
     Earlier results there are replaced only with ``mode="overwrite"``.
     """
-    rows = in_month_by_ranges(spark.read.parquet(source), month)
+    rows = in_own_month(spark.read.parquet(source), month)
     valid = F.when(valid_temperature(), F.col("AirTemperature"))
     keyed = rows.select("WeatherStation", year_of().alias("Year"), valid.alias("temp"))
     summary = keyed.groupBy("Year").agg(*summary_aggregates())

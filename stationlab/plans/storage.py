@@ -17,7 +17,7 @@ from stationlab.operators.filters import in_date_ranges, mask_missing as mask
 from stationlab.operators.temperature import month_count, month_summary
 from stationlab.session import scratch_path
 from stationlab.sources.files import read_table, write_table
-from stationlab.sources.tables import load_table
+from stationlab.sources.tables import load_table, table_path
 
 # Round trips ask for at least this many part files, so a reader that lost
 # a row per part (a header mismatch) would show.
@@ -111,10 +111,14 @@ def read_copies(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
     return out
 
 
+def read_back(spark: SparkSession, source: str, dest: str, mode: str = "errorifexists") -> DataFrame:
+    """Copy the Parquet observations at ``source`` to ``dest`` as CSV, JSON and Parquet, and read the copies."""
+    return read_copies(spark, save_copies(spark.read.parquet(source), dest.rstrip("/"), mode))
+
+
 def readback_formats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """CSV, JSON and Parquet copies of the observations read back, one tagged row per row read."""
-    paths = save_copies(_observations(spark, tables_dir), scratch_path(spark, "copies"))
-    return read_copies(spark, paths)
+    return read_back(spark, table_path(tables_dir, "observations"), scratch_path(spark, "copies"))
 
 
 READBACK_FORMATS_SQL = """
@@ -129,7 +133,7 @@ def write_partitioned(
     path: str,
     mode: str = "errorifexists",
     max_records_per_file: int | None = None,
-    rebalance: bool = False,
+    rebalance: bool = True,
 ):
     """Save observations partitioned by ``Year`` and ``Month`` of the date (one folder per value pair).
 
@@ -137,12 +141,11 @@ def write_partitioned(
     sorts its rows by the partition columns and writes one file per folder
     it touches; month filters on the result read only their folders.
 
-    Archive files run in date order, so a task touches few months and no
-    shuffle is needed.  For input that is not clustered by date, ``rebalance``
-    shuffles rows by (Year, Month) with a rebalance hint: adaptive execution
-    then splits large months over several tasks and merges small ones, so
-    files come out near the advisory partition size instead of one small
-    file per task and month.
+    ``rebalance`` shuffles rows by (Year, Month) with a rebalance hint first:
+    adaptive execution then splits large months over several tasks and merges
+    small ones, so files come out near the advisory partition size instead of
+    one small file per task and month.  Input that already runs in date order
+    can do without.
     """
     d = F.col("ObservationDate")
     keyed = df.withColumn("Year", F.year(d)).withColumn("Month", F.month(d))

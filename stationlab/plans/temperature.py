@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stationlab.operators import temperature as temp
+from stationlab.session import scratch_path
+from stationlab.sources.files import write_table
 from stationlab.sources.tables import load_table
 
 FEBRUARY = 2
@@ -95,9 +97,15 @@ def month_median_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     return temp.month_median_approx(_observations(spark, tables_dir), FEBRUARY)
 
 
+def save_month_summary(observations: DataFrame, dest: str, month: int = FEBRUARY) -> DataFrame:
+    """Save the summary of ``month`` as Parquet, replacing an earlier one at ``dest``, and read it back."""
+    write_table(temp.month_summary(observations, month), dest, "parquet", mode="overwrite")
+    return observations.sparkSession.read.parquet(dest)
+
+
 def month_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """February count, mean, median and deviation per year in one table."""
-    return temp.month_summary(_observations(spark, tables_dir), FEBRUARY)
+    """February count, mean, median and deviation per year in one saved table."""
+    return save_month_summary(_observations(spark, tables_dir), scratch_path(spark, "month-summary"))
 
 
 MONTH_SUMMARY_SQL = """

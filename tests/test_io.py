@@ -1,5 +1,6 @@
 """Sources and sinks: part files, compression, save modes, NULL against '' and schema conforming."""
 
+import datetime as dt
 import glob
 import os
 import tempfile
@@ -11,7 +12,9 @@ from pyspark.sql.utils import AnalysisException
 
 from stationlab.layout import DECLARED_SCHEMA, OBSERVATION_COLUMNS, OBSERVATION_SCHEMA
 from stationlab.operators.conform import conform
+from stationlab.plans import jobs
 from stationlab.plans.storage import read_partitioned, write_partitioned
+from stationlab.plans.temperature import save_month_summary
 from stationlab.sources.files import convert, read_records, read_table, write_table
 from tests.support import tables_dir
 
@@ -209,3 +212,41 @@ def test_spread_only_widens_narrow_inputs(spark):
     assert spread(narrow).rdd.getNumPartitions() == cores
     assert spread(wide) is wide
     assert sorted(r.id for r in spread(narrow).collect()) == list(range(100))
+
+
+def test_csv_layouts_keep_spaces_and_refused_ingest_writes_nothing(spark):
+    rows = [{f.name: None for f in OBSERVATION_SCHEMA.fields} | {"WeatherStation": s, "WBAN": ""} for s in (" 1234", "12  ", "      ")]
+    df = spark.createDataFrame(rows, OBSERVATION_SCHEMA)
+    for layout in ("csv", "csv-lz4", "csv-single"):
+        path = os.path.join(fresh(), layout)
+        jobs.save_layout(df, path, layout)
+        assert sorted(r.WeatherStation for r in jobs.read_layout(spark, path, layout).collect()) == ["      ", " 1234", "12  "]
+    dest = fresh()
+    jobs.save_layout(df, f"{dest}/csv-single", "csv-single")
+    with pytest.raises(FileExistsError):
+        jobs.ingest_lines(spark.createDataFrame([("x",)], "line string"), dest)
+    assert os.listdir(dest) == ["csv-single"]
+
+
+def test_february_report_survives_far_dates_and_summary_replaces_the_old_one(spark):
+    base = {f.name: None for f in OBSERVATION_SCHEMA.fields} | {"WeatherStation": "A", "WBAN": ""}
+    days = [dt.date(1960, 2, 29), dt.date(1960, 3, 1), dt.date(9999, 2, 3)]
+    df = spark.createDataFrame([base | {"ObservationDate": d, "AirTemperature": 1.5} for d in days], OBSERVATION_SCHEMA)
+    source, dest = fresh() + "/obs", fresh() + "/report"
+    df.write.parquet(source)
+    paths = jobs.february_report(spark, source, dest)
+    assert sorted((r.Year, r.cnt) for r in spark.read.parquet(paths["summary"]).collect()) == [(1960, 1), (9999, 1)]
+    save_month_summary(df, dest + "/again")
+    assert [r.Year for r in save_month_summary(df.where("year(ObservationDate) = 1960"), dest + "/again").collect()] == [1960]
+
+
+def test_empty_archive_empties_its_decade_and_months_get_few_files(spark, obs):
+    path = os.path.join(fresh(), "decades")
+    jobs.write_decade(obs.limit(20), path, "1950s")
+    jobs.write_decade(obs.limit(30), path, "1960s")
+    jobs.write_decade(obs.limit(0), path, "1950s")
+    assert [(r.Decade, r["count"]) for r in spark.read.parquet(path).groupBy("Decade").count().collect()] == [("1960s", 30)]
+    by_month = os.path.join(fresh(), "by-month")
+    write_partitioned(obs.repartition(16), by_month)
+    folders = glob.glob(f"{by_month}/Year=*/Month=*")
+    assert len(glob.glob(f"{by_month}/Year=*/Month=*/part-*")) <= 2 * len(folders)

@@ -93,3 +93,12 @@ def test_profiles_fill_unobserved_months(spark):
             base | {"WeatherStation": "A", "WBAN": "1", "ObservationDate": dt.date(1960, 7, 1), "AirTemperature": 20.0}]
     row = models.monthly_profiles(spark.createDataFrame(rows, OBSERVATION_SCHEMA)).first()
     assert row.m1 == 2.0 and row.m7 == 20.0 and row.m3 == 11.0 and row.n_months == 2
+
+
+def test_climate_clusters_have_the_same_columns_for_few_stations(spark):
+    rows = [(s, dt.date(1961, m, 1), float(t + m)) for s, t in (("A", 0), ("B", 10), ("C", 20)) for m in range(1, 13)]
+    df = spark.createDataFrame(rows, "WeatherStation string, ObservationDate date, AirTemperature double")
+    for stations in ([], ["A"], ["A", "B", "C"]):
+        found = models.station_climate_clusters(df.where(F.col("WeatherStation").isin(stations)))
+        assert found.columns == ["WeatherStation", "cluster", "n_months", "annual_mean", "coldest_month", "warmest_month"]
+        assert len({r.cluster for r in found.collect()}) == len(stations)

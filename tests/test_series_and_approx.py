@@ -76,7 +76,7 @@ def test_date_ranges_overlapping_repeated_and_empty(spark):
         "range_id long, label string, start_date date, end_date date")
     got = sorted(r.k for r in in_date_ranges(obs, ranges).collect())
     assert got == [1, 1, 3, 6]
-    assert sorted(r.k for r in in_date_ranges(obs, ranges, broadcast_day_limit=0).collect()) == [1, 1, 3, 6]
+    assert sorted(r.k for r in in_date_ranges(obs, ranges).collect()) == [1, 1, 3, 6]
 
 
 def within_rank(values, got, q, slack):
