@@ -75,7 +75,7 @@ def unpack(sketches: pd.Series) -> np.ndarray:
 
 
 def compare_buckets(threshold: float):
-    """A function over rows sorted by path that links the sets of each bucket whose sketches are close."""
+    """A function over rows sorted by path and id that links the sets of each bucket whose sketches are close."""
     # Four standard deviations below the threshold, so that hardly any true pair is lost.
     least = POSITIONS * threshold - 4 * np.sqrt(POSITIONS * threshold * (1 - threshold))
 
@@ -90,15 +90,17 @@ def compare_buckets(threshold: float):
             yield links(rest)
 
     def links(rows: pd.DataFrame) -> pd.DataFrame:
-        path, ids, found = rows["path"].to_numpy(), rows["id"].to_numpy(), [np.empty((0, 2), np.int64)]
+        path, ids, found = rows["path"].to_numpy(), rows["id"].to_numpy(), [np.empty((2, 0), np.int64)]
         sketches = unpack(rows["sketch"]) if len(rows) else None
         for step in range(1, len(rows)):
             i = np.flatnonzero(path[step:] == path[:-step])
             if not len(i):
                 break
             i = i[(sketches[i] == sketches[i + step]).sum(axis=1) >= least]
-            found.append(np.stack([np.maximum(ids[i], ids[i + step]), np.minimum(ids[i], ids[i + step])], axis=1))
-        return pd.DataFrame(np.concatenate(found), columns=["id", "to"]).drop_duplicates()
+            found.append(np.stack([i, i + step]))
+        # One link from each set to the smallest one it is joined with, not all pairs.
+        joined = pd.DataFrame({"id": ids, "to": ids[roots(*np.concatenate(found, axis=1), len(ids))]})
+        return joined[joined["id"] != joined["to"]].drop_duplicates()
 
     return compare
 
@@ -133,7 +135,7 @@ def candidate_links(sets: DataFrame, threshold: float) -> DataFrame:
         shared = written(placed.join(written(sizes, "buckets"), "path"), "shared-paths")
         small = shared.where(F.col("n") <= SMALL_BUCKET).select("path", "id").join(sets, "id")
         found.append(
-            small.repartition("path").sortWithinPartitions("path").mapInPandas(compare_buckets(threshold), "id long, to long")
+            small.repartition("path").sortWithinPartitions("path", "id").mapInPandas(compare_buckets(threshold), "id long, to long")
         )
         first = sets.select(F.col("id").alias("low"), F.col("sketch").alias("low_sketch"))
         large = written(
