@@ -21,6 +21,9 @@ ARCHIVE_LINE_SCHEMA = T.StructType(
     ]
 )
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def _trigger(writer, available_now: bool, interval: str | None):
     if available_now:
@@ -74,9 +77,9 @@ def start_line_dedupe(
     Blank lines are dropped.  The seen texts live in the state store (keyed by
     the exact text, hash-partitioned over the shuffle partitions) and are
     restored from the checkpoint on restart, so a line seen before a stop is
-    not written again after it.  For very large archives use the RocksDB
-    state store provider, which keeps that state on local disk rather than
-    in executor memory.
+    not written again after it.  That state grows with the archive, so this
+    stream always uses the RocksDB state store, which keeps it on disk rather
+    than in executor memory; other streams of the session keep their own.
     """
     reader = spark.readStream.schema(ARCHIVE_LINE_SCHEMA).format("parquet")
     if max_files_per_trigger is not None:
@@ -90,4 +93,9 @@ def start_line_dedupe(
         .option("path", dest)
         .outputMode("append")
     )
-    return _trigger(writer, available_now, interval).start()
+    before = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, ON_DISK)
+    try:
+        return _trigger(writer, available_now, interval).start()
+    finally:
+        spark.conf.set(STATE_STORE, before)

@@ -96,6 +96,9 @@ def test_archive_ingest_and_line_dedupe_resume(spark):
         half.write.mode("append").parquet(f"{root}/rows")
         start_archive_ingest(spark, f"{root}/text", f"{root}/decoded", f"{root}/ck1").awaitTermination()
         start_line_dedupe(spark, f"{root}/rows", f"{root}/distinct", f"{root}/ck2").awaitTermination()
+    # Plain state files end in .delta; the disk-based store writes archives.
+    state = [name for _, _, names in os.walk(f"{root}/ck2/state") for name in names]
+    assert any(name.endswith(".zip") for name in state) and not any(name.endswith(".delta") for name in state)
     decoded = spark.read.schema(OBSERVATION_SCHEMA).parquet(f"{root}/decoded")
     assert_same_rows(spark_rows(decoded), spark_rows(decode(lines)))
     distinct = spark.read.schema(ARCHIVE_LINE_SCHEMA).parquet(f"{root}/distinct")
