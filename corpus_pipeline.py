@@ -7,6 +7,8 @@ with the same columns, changed or fewer; the last returns packed pieces.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,10 +20,10 @@ from stationlab.sources import load_table
 GOOD_ENOUGH = 0.3
 
 
-def with_text(docs: DataFrame, text: Column) -> DataFrame:
-    """The documents with another text, and ``n_chars``, where there is one, counted again."""
-    changed = docs.withColumn("text", text)
-    return changed.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else changed
+def with_text(changed: DataFrame, text: Column, columns: Sequence[str]) -> DataFrame:
+    """Documents with a new text, and ``n_chars`` counted again; ``carried`` holds their other columns."""
+    new = {"text": text, "n_chars": F.length(text).cast("long")}
+    return changed.select(*[new.get(c, F.col(f"carried.`{c}`")).alias(c) for c in columns])
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -33,19 +35,20 @@ def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFram
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop lines that ten or more documents hold."""
     kept = lines.drop_frequent_lines(docs, min_docs=10, carry=[c for c in docs.columns if c != "text"])
-    return with_text(kept.select("carried.*", "kept_text"), F.col("kept_text")).select(docs.columns)
+    return with_text(kept, F.col("kept_text"), docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document of each class of similar ones."""
+    """Keep one document of each class of similar ones; rows that share an id stay or go together."""
     copies = similar_texts.link_similar(docs, threshold=0.8).where("not kept").select("doc_id")
     return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Replace credentials in the texts by a mark."""
-    found = secrets.find_secrets(docs, secrets.train(secrets.labelled_strings(docs)))
-    return with_text(found, secrets.redact(F.col("text"), F.col("secret_spans"))).select(docs.columns)
+    others = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"])
+    found = secrets.find_secrets(docs.select("text", others.alias("carried")), secrets.train(secrets.labelled_strings(docs)))
+    return with_text(found, secrets.redact(F.col("text"), F.col("secret_spans")), docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
