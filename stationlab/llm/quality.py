@@ -88,7 +88,10 @@ def train(
     cut: float = 0.3,
     most: int = 20_000,
 ) -> QualityModel:
-    """Learn from at most ``most`` labelled documents; only their features reach the driver."""
+    """Learn from at most ``most`` labelled documents; only their features reach the driver.
+
+    Where no document has a label, the model counts every text as good.
+    """
     chosen = F.broadcast(sample(labels, id_col, label_col, most))  # at most ``most`` short rows
     described = F.pandas_udf(lambda texts: pd.Series([features(t) for t in texts]), "array<double>")
     rows = (
@@ -99,7 +102,7 @@ def train(
         .sort_values("sample_id")
     )
     if rows.empty:
-        raise ValueError("no labelled documents to learn from")
+        return fit(features(None)[None], np.ones(1), cut)
     return fit(np.stack(rows["x"].to_numpy()), rows["label"].to_numpy(), cut)
 
 

@@ -186,7 +186,8 @@ def link_similar(
     ``kept`` (true for that smallest one).  Texts are compared in lower case and
     whatever the white space between words.  Texts without a word, null or
     empty, link with nothing.  Rows without an id come back alone, with a null
-    class.  Other columns are ignored.
+    class.  Rows that repeat an id and its text count as documents of their own
+    and get the same result.  Other columns are ignored.
 
     Texts with equal sets are compared once and counted as often as they occur.
     A class of any size is cut into blocks, so no task holds all of it.
@@ -206,6 +207,7 @@ def link_similar(
         return pd.Series([shingles(t).tobytes() for t in texts], dtype=object)
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.drop_duplicates("id")
         ids, weights, blocks = (rows[c].to_numpy() for c in ("id", "weight", "block"))
         order = np.argsort(ids)
         ids, weights, blocks = ids[order], weights[order], blocks[order]

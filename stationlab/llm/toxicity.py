@@ -236,7 +236,8 @@ def train(
 ) -> ToxicityModel:
     """Learn the lexicon and the weights from at most ``most`` labelled documents.
 
-    Only the lexicon and seven counts per document reach the driver.
+    Only the lexicon and seven counts per document reach the driver.  Where no
+    document has a label, the model gives every text a score of 0.5.
     """
     chosen = F.broadcast(sample(labels, id_col, label_col, most))  # at most ``most`` short rows
     own = docs.select(F.col(id_col).alias("sample_id"), F.col(text_col).alias("text")).join(chosen, "sample_id")
@@ -244,7 +245,7 @@ def train(
     counted = F.pandas_udf(lambda texts: pd.Series(list(model.features(list(texts)))), "array<double>")
     rows = own.select("sample_id", "label", counted("text").alias("x")).toPandas().sort_values("sample_id")
     if rows.empty:
-        raise ValueError("no labelled documents to learn from")
+        return ToxicityModel([])
     return ToxicityModel(model.entries, fit_logistic(np.stack(rows["x"].to_numpy()), rows["label"].to_numpy(), ridge=1e-4))
 
 
