@@ -24,7 +24,7 @@ QUOTES = re.compile(r"[\"“”„«»‹›]")
 STEM_LENGTHS = (4, 5, 6, 7)
 LONGEST = 24  # characters of a word that the automaton reads; entries are shorter
 WINDOW = 60  # characters on either side of a find
-FUZZY_LENGTH = 5  # stems and shorter words must match exactly
+FUZZY_LENGTH = 5  # stems and shorter words must match exactly; the words of a stem are entries too
 
 
 class Automaton:
@@ -37,7 +37,7 @@ class Automaton:
     def __init__(self, entries: list[tuple[str, bool]]):
         """``entries``: (text, whether it is a stem that any ending may follow)."""
         self.children: list[dict[str, int]] = [{}]
-        self.entry_at: dict[int, tuple[int, bool]] = {}
+        self.entry_at: dict[int, tuple[int, bool, bool]] = {}  # number, stem, may have an edit
         for number, (text, is_stem) in enumerate(entries):
             node = 0
             for char in text:
@@ -45,9 +45,8 @@ class Automaton:
                     self.children[node][char] = len(self.children)
                     self.children.append({})
                 node = self.children[node][char]
-            if node not in self.entry_at or is_stem:
-                self.entry_at[node] = (number, is_stem)
-        self.is_fuzzy = [len(text) >= FUZZY_LENGTH and not is_stem for text, is_stem in entries]
+            first, stem, fuzzy = self.entry_at.get(node, (number, False, False))
+            self.entry_at[node] = (first, stem or is_stem, fuzzy or (len(text) >= FUZZY_LENGTH and not is_stem))
         letters = sorted({c for text, _ in entries for c in text})
         self.letters = [None, *letters]  # 0 stands for any other character
         self.codes = np.zeros(0x110000, np.uint16)
@@ -70,9 +69,8 @@ class Automaton:
         if key not in self.numbers:
             self.numbers[key] = len(self.states)
             self.states.append(key)
-            ends = [(edits, self.entry_at[node][0]) for node, edits in key if node in self.entry_at]
-            ends = [x for x in ends if x[0] == 0 or self.is_fuzzy[x[1]]]
-            edits, number = min(ends, default=(0, -1))
+            ends = [(edits, *self.entry_at[node]) for node, edits in key if node in self.entry_at]
+            edits, number = min(((edits, n) for edits, n, _, fuzzy in ends if edits == 0 or fuzzy), default=(0, -1))
             self.found.append((number, edits))
             if len(self.states) > len(self.table):
                 more = np.full((max(64, len(self.table)), len(self.letters)), -1, np.int32)
@@ -87,7 +85,7 @@ class Automaton:
                 reached[node] = edits
 
         for node, edits in self.states[state]:
-            if self.entry_at.get(node, (0, False))[1]:
+            if edits == 0 and node in self.entry_at and self.entry_at[node][1]:
                 reach(node, edits)  # a stem takes any ending
             reach(node, edits + 1)  # a character too many
             for letter, child in self.children[node].items():
@@ -117,15 +115,16 @@ class Automaton:
 class ToxicityModel:
     entries: list[tuple[str, bool]]
     weights: np.ndarray = field(default_factory=lambda: np.zeros(7))
+    ordinary: frozenset[str] = frozenset()  # words that are near an entry but no misspelling of it
 
     def __post_init__(self):
         self.clear()
 
     def __getstate__(self):
-        return self.entries, self.weights
+        return self.entries, self.weights, self.ordinary
 
     def __setstate__(self, state):
-        self.entries, self.weights = state
+        self.entries, self.weights, self.ordinary = state
         self.clear()
 
     def clear(self):
@@ -140,7 +139,7 @@ class ToxicityModel:
         new = [w for w in words - self.clean if w not in self.hits]
         entry, edits = self.automaton.read(new).T if new else ((), ())
         for word, e, n in zip(new, entry, edits):
-            if e >= 0:
+            if e >= 0 and not (n and word in self.ordinary):
                 self.hits[word] = int(n)
         self.clean.update(new)
 
@@ -181,23 +180,32 @@ def typical_entries(
     of the others.  The one that explains most toxic documents enters first,
     then the one that adds most to it, and so on, so words that only happen to
     stand in the same documents stay out.  Whole words in a twentieth of all
-    toxic texts enter in any case.  Equal texts count once.  At most ``most``
-    candidates and their places reach the driver.
+    toxic texts enter in any case.  So do the words that begin with a chosen
+    stem and are typical of toxic documents, however rare: a stem has to match
+    exactly, and only a whole word is found when its first letters are
+    misspelled.  Equal texts count once.  At most ``most`` candidates, their
+    places and the words of the chosen stems reach the driver.
     """
     labelled = labelled.dropDuplicates(["text", "label"])
 
+    def words_of(text: str | None) -> set[str]:
+        return {w for w in WORD.findall((text or "").lower()) if 4 <= len(w) < LONGEST}
+
     def terms_of(text: str | None) -> set[str]:
-        words = {w for w in WORD.findall((text or "").lower()) if 4 <= len(w) < LONGEST}
+        words = words_of(text)
         return {w + "$" for w in words} | {w[:n] for w in words for n in STEM_LENGTHS if len(w) > n}
 
     terms = F.pandas_udf(lambda texts: pd.Series([list(terms_of(t)) for t in texts], dtype=object), "array<string>")
     totals = {r.label: max(1, r["count"]) for r in labelled.groupBy("label").count().collect()}
     clean_docs = totals.get(0, 1)
     ratio = F.col("toxic") / totals.get(1, 1) / ((F.col("clean") + 0.25) / clean_docs)
+
+    def counted(terms: Column) -> DataFrame:
+        each = labelled.select("label", F.explode(terms).alias("term")).groupBy("term")
+        return each.agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean"))
+
     found = (
-        labelled.select("label", F.explode(terms("text")).alias("term"))
-        .groupBy("term")
-        .agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean"))
+        counted(terms("text"))
         .where((F.col("toxic") >= least_docs) & (ratio >= least_ratio))
         .orderBy(F.desc("toxic"), "term")
         .limit(most)
@@ -222,7 +230,39 @@ def typical_entries(
         kept.append((best.rstrip("$"), not best.endswith("$")))
         for docs in explains.values():
             docs -= new
-    return list(dict.fromkeys(kept + [(t.rstrip("$"), False) for t in common]))
+    stems = {text for text, is_stem in kept if is_stem}
+
+    def has_stem(word: str) -> bool:
+        return len(word) >= FUZZY_LENGTH and any(word[:n] in stems for n in STEM_LENGTHS)
+
+    forms = F.pandas_udf(
+        lambda texts: pd.Series([[w for w in words_of(t) if has_stem(w)] for t in texts], dtype=object), "array<string>"
+    )
+    typical = (F.col("toxic") > 0) & ((F.col("clean") == 0) | (ratio >= least_ratio))
+    behind = [r.term for r in counted(forms("text")).where(typical).orderBy("term").collect()] if stems else []
+    return list(dict.fromkeys(kept + [(t.rstrip("$"), False) for t in common + behind]))
+
+
+def ordinary_words(labelled: DataFrame, model: ToxicityModel, least_docs: int = 4, most_ratio: float = 4.0) -> frozenset[str]:
+    """Words one edit from an entry that are words of their own, as "where" may be.
+
+    They stand in at least ``least_docs`` documents that are not toxic, and in
+    a share of the toxic ones under ``most_ratio`` times as high.
+    """
+
+    @F.pandas_udf("array<string>")
+    def near(texts: pd.Series) -> pd.Series:
+        out = []
+        for text in texts:
+            words = set(WORD.findall((text or "").lower()))
+            model.learn_words(words)
+            out.append(["", *(w for w in words if model.hits.get(w))])  # the empty word counts the documents
+        return pd.Series(out, dtype=object)
+
+    words = labelled.dropDuplicates(["text", "label"]).select("label", F.explode(near("text")).alias("word")).groupBy("word")
+    counts = {r.word: (r.toxic, r.clean) for r in words.agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean")).collect()}
+    toxic_docs, clean_docs = counts.pop("", (0, 0))
+    return frozenset(w for w, (t, c) in counts.items() if c >= least_docs and t * clean_docs < most_ratio * c * toxic_docs)
 
 
 def train(
@@ -236,17 +276,19 @@ def train(
 ) -> ToxicityModel:
     """Learn the lexicon and the weights from at most ``most`` labelled documents.
 
-    Only the lexicon and seven counts per document reach the driver.  Where no
+    Only the lexicon, the ordinary words near it and seven counts per document reach the driver.  Where no
     document has a label, the model gives every text a score of 0.5.
     """
     chosen = F.broadcast(sample(labels, id_col, label_col, most))  # at most ``most`` short rows
     own = docs.select(F.col(id_col).alias("sample_id"), F.col(text_col).alias("text")).join(chosen, "sample_id")
     model = ToxicityModel(typical_entries(own, most_entries))
+    model = ToxicityModel(model.entries, ordinary=ordinary_words(own, model))
     counted = F.pandas_udf(lambda texts: pd.Series(list(model.features(list(texts)))), "array<double>")
     rows = own.select("sample_id", "label", counted("text").alias("x")).toPandas().sort_values("sample_id")
     if rows.empty:
         return ToxicityModel([])
-    return ToxicityModel(model.entries, fit_logistic(np.stack(rows["x"].to_numpy()), rows["label"].to_numpy(), ridge=1e-4))
+    weights = fit_logistic(np.stack(rows["x"].to_numpy()), rows["label"].to_numpy(), ridge=1e-4)
+    return ToxicityModel(model.entries, weights, model.ordinary)
 
 
 def score(text: Column, model: ToxicityModel) -> Column:
