@@ -28,8 +28,8 @@ from stationlab.session import written
 
 WORDS = 5
 POSITIONS = 64  # min-hashes in a sketch
-RUNS = 16  # at a similarity of 0.8, a pair shares no bucket in a run with probability 0.53, in 16 runs 0.00004
 FIRST_SPLITS, MOST_SPLITS = 2, 6
+MISSED = 0.00004  # highest probability that a pair at the threshold shares no bucket in any run
 SMALL_BUCKET = 64
 # In a larger bucket, sets this close to its first set leave, and sets that may be similar to one
 # that left are linked to the first set.  Jaccard distances obey the triangle inequality, so a set
@@ -39,6 +39,24 @@ PART = 1 << 17  # words hashed at a time
 BLOCK_ROWS = 1024  # texts of a class compared with each other by one task
 FACTORS = np.random.default_rng(5).integers(0, 1 << 63, POSITIONS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 DRAWS = mix(np.arange(1, POSITIONS + 1, dtype=np.uint64))
+SETS_AT_ONCE = 512  # sets whose first paths are drawn together
+
+
+def runs_needed(splits: int, missed: float) -> int:
+    """Runs after which a pair at the threshold is lost with a probability of at most ``missed``.
+
+    In each split, every position is drawn and shared by the pair with a
+    probability of one in POSITIONS, whatever the threshold.  A run loses the
+    pair if no copy of it outlives all splits.
+    """
+    lost = 0.0
+    for _ in range(splits):
+        lost = (1 - (1 - lost) / POSITIONS) ** POSITIONS
+    return int(np.ceil(np.log(missed) / np.log(lost)))
+
+
+# Sets made of frequent shingles stay in large buckets up to the last split.
+RUNS = runs_needed(MOST_SPLITS, MISSED)
 
 
 def shingles(text: str | None) -> np.ndarray:
@@ -110,14 +128,16 @@ def candidate_links(sets: DataFrame, threshold: float) -> DataFrame:
 
     @F.pandas_udf("array<long>")
     def first_paths(sketches: pd.Series) -> pd.Series:
-        values = unpack(sketches)
-        paths = np.tile(mix(np.arange(100, 100 + RUNS, dtype=np.uint64)), len(values))
-        rows = np.repeat(np.arange(len(values)), RUNS)
-        for _ in range(FIRST_SPLITS):
-            kept, paths = split_paths(paths, values[rows], threshold)
-            rows = rows[kept]
-        ends = np.searchsorted(rows, np.arange(1, len(values)))
-        return pd.Series(np.split(paths.view(np.int64), ends), dtype=object)
+        out = []
+        for at in range(0, len(sketches), SETS_AT_ONCE):
+            values = unpack(sketches.iloc[at : at + SETS_AT_ONCE])
+            paths = np.tile(mix(np.arange(100, 100 + RUNS, dtype=np.uint64)), len(values))
+            rows = np.repeat(np.arange(len(values)), RUNS)
+            for _ in range(FIRST_SPLITS):
+                kept, paths = split_paths(paths, values[rows], threshold)
+                rows = rows[kept]
+            out += np.split(paths.view(np.int64), np.searchsorted(rows, np.arange(1, len(values))))
+        return pd.Series(out, dtype=object)
 
     @F.pandas_udf("array<long>")
     def next_paths(paths: pd.Series, sketches: pd.Series) -> pd.Series:
