@@ -18,10 +18,18 @@ ASSIGN = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?(
 ACCESS = r"AKIA[A-Z0-9]{16,}"
 HEX = r"(?<![0-9a-f])[0-9a-f]{24,}"
 ASSIGN_CHARS = 6
-# Strings that the character models judge: long, with a digit, on their own.
-CANDIDATE = r"(?<![A-Za-z0-9_-])(?=[A-Za-z_-]*+[0-9])[A-Za-z0-9_-]{20,}+"
-IDENTIFIER = r"[A-Za-z][A-Za-z0-9_-]{5,}+"
-ALPHABET = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789_-"
+# Strings that the character models judge: long, with a digit, on their own.  Whole base64 strings
+# come first, then the parts between + and /, as a random string may also end a path.
+CANDIDATES = (
+    r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])[A-Za-z0-9+/_-]{20,}+={0,2}+",
+    r"(?<![A-Za-z0-9_-])(?=[A-Za-z_-]*+[0-9])[A-Za-z0-9_-]{20,}+",
+)
+IDENTIFIER = r"[A-Za-z0-9][A-Za-z0-9+/=_-]{5,}+"
+ALPHABET = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789_-+/="
+# Share of each model that is even over all characters.  Assigned credentials may all be of one kind,
+# say lower-case hex, and other random strings must still look random.
+EVEN = {True: 0.5, False: 0.1}
+SELDOM = 1000  # a character seen less often says little about the next one
 SPAN = "array<struct<start: int, kind_no: int, end: int, kind: string>>"
 KINDS = ("assign", "access", "hex", "random")
 
@@ -64,12 +72,12 @@ def pattern_spans(text: Column) -> Column:
 def labelled_strings(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """Samples for training: ``value`` and ``is_random``.
 
-    Values assigned to a credential are the random strings; the identifiers
-    in the same documents are the ordinary ones.
+    Values assigned to a credential are the random strings; the identifiers,
+    words, numbers and paths of all documents are the ordinary ones.
     """
     text = F.col(text_col)
     rest = F.regexp_replace(text, ASSIGN, " ")
-    return docs.where(text.rlike(ASSIGN)).select(
+    return docs.select(
         F.explode(
             F.concat(
                 F.transform(F.regexp_extract_all(text, F.lit(ASSIGN), F.lit(1)), lambda x: F.struct(x.alias("value"), F.lit(True).alias("is_random"))),
@@ -83,25 +91,35 @@ def train(samples: DataFrame) -> list[float]:
     """Log-likelihood ratio of each pair of characters of ALPHABET, from ``value`` and ``is_random``.
 
     Only the counts of pairs leave Spark, at most one per pair of characters
-    and label.  With no samples of a label its model is even over all pairs.
+    and label.  With no samples of a label its model is even over all pairs,
+    which is what random strings look like.
     """
     n = len(ALPHABET)
     pair = F.explode(F.transform(F.sequence(F.lit(1), F.length("value") - 1), lambda i: F.substring(F.col("value"), i, F.lit(2))))
     counts = (
         samples.where(F.length("value") >= 2)
-        .select("is_random", pair.alias("pair"))
-        .where(F.col("pair").rlike("^[A-Za-z0-9_-]{2}$"))
-        .groupBy("is_random", "pair")
+        .groupBy("is_random", "value")
         .count()
+        .select("is_random", "count", pair.alias("pair"))
+        .where(F.col("pair").rlike("^[A-Za-z0-9+/=_-]{2}$"))
+        .groupBy("is_random", "pair")
+        .agg(F.sum("count").alias("n"))
         .collect()
     )
     logs = {}
     for label in (True, False):
-        seen = [[1.0] * n for _ in range(n)]
+        seen = [[0.0] * n for _ in range(n)]
         for row in counts:
             if row.is_random == label:
-                seen[ALPHABET.index(row.pair[0])][ALPHABET.index(row.pair[1])] += row["count"]
-        logs[label] = [math.log(x / sum(line)) for line in seen for x in line]
+                seen[ALPHABET.index(row.pair[0])][ALPHABET.index(row.pair[1])] += row.n
+        # After a character seldom seen, the next one is as likely as anywhere.
+        total = sum(map(sum, seen)) + n
+        anywhere = [(sum(column) + 1) / total for column in zip(*seen)]
+        logs[label] = [
+            math.log((1 - EVEN[label]) * (x + SELDOM * p) / (sum(line) + SELDOM) + EVEN[label] / n)
+            for line in seen
+            for x, p in zip(line, anywhere)
+        ]
     return [a - b for a, b in zip(logs[True], logs[False])]
 
 
@@ -121,8 +139,8 @@ def find_secrets(docs: DataFrame, model: list[float], text_col: str = "text", th
     """Add ``secret_spans``: array of (start, kind_no, end, kind), sorted, in code points, end exclusive.
 
     Spans found by the patterns all stay.  A long string with a digit is added
-    as kind ``random`` if its mean ratio reaches ``threshold`` and no pattern span
-    overlaps it.  A null or empty text has no spans.  All columns of ``docs``
+    as kind ``random`` if its mean ratio reaches ``threshold`` and no span found
+    before overlaps it.  A null or empty text has no spans.  All columns of ``docs``
     are kept; one that is already called ``secret_spans`` is replaced.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
@@ -132,9 +150,10 @@ def find_secrets(docs: DataFrame, model: list[float], text_col: str = "text", th
         value = F.substring(text, x["start"] + 1, x["end"] - x["start"])
         return ~F.exists(base, lambda b: (b["start"] < x["end"]) & (x["start"] < b["end"])) & (randomness(value, model) >= threshold)
 
-    return docs.withColumn("secret_spans", pattern_spans(text)).withColumn(
-        "secret_spans", F.array_sort(F.concat(base, F.filter(spans(text, CANDIDATE, "random"), is_new)))
-    )
+    found = docs.withColumn("secret_spans", pattern_spans(text))
+    for pattern in CANDIDATES:
+        found = found.withColumn("secret_spans", F.array_sort(F.concat(base, F.filter(spans(text, pattern, "random"), is_new))))
+    return found
 
 
 def redact(text: Column, found: Column, mark: str = "[secret]") -> Column:
