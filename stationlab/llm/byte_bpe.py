@@ -1,10 +1,16 @@
 """Byte-level BPE encoding and decoding of whole texts with a public rank file.
 
 A text longer than a leaf is cut in halves, which are encoded on their own and
-then joined.  A cut can fall inside a word, so the join encodes a window around
-it again.  The window grows until it starts and ends where a space follows
-another character.  No match of the split pattern can span such a place, and
-each match is encoded on its own, so the tokens outside the window are final.
+then joined: a window around the cut is encoded again, and grows until the
+tokens outside it are final.  There are two proofs of that:
+
+- The window ends where no match of the split pattern can go on, such as between
+  a word and white space.  Each match is encoded on its own.
+- The window ends inside a long run of letters or of white space, and the two
+  tokens that meet there stay as they are when encoded together.  A sequence of
+  tokens is the encoding of a run if that holds for each pair of neighbours.
+
+So the work at a cut is small even in texts that are one endless run.
 """
 
 from __future__ import annotations
@@ -21,8 +27,11 @@ from pyspark.sql import functions as F
 
 # The pattern the rank files were made with: each match is encoded separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-LEAF_CHARS = 1 << 16
-WORD_END = re.compile(r"(?<=\S) ")
+LEAF_CHARS = 1 << 11
+# Places that no match of the pattern spans, whatever stands around them.
+BETWEEN_MATCHES = re.compile(r"(?<=\S)(?=[ \t\r\n])|(?<=[A-Za-z])(?=[0-9])|(?<=[0-9])(?=[A-Za-z])")
+WHITE_SPACE = re.compile(r"[^\S\x1c-\x1f]+")
+RUN_CHARS = 512  # a window that is one run of at least this length may end inside it
 
 
 class Codec:
@@ -46,35 +55,70 @@ class Codec:
     def join(self, left: str, left_ids: list[int], right: str, right_ids: list[int]) -> list[int]:
         """Ids of ``left + right`` from the ids of both."""
         window = 64
-        start, end = None, None
-        while start is None or end is None:
-            if start is None:
-                last = None
-                for last in WORD_END.finditer(left, max(0, len(left) - window)):
-                    pass
-                start = last.start() if last else 0 if window >= len(left) else None
-            if end is None:
-                first = WORD_END.search(right, 0, window)
-                end = first.start() if first else len(right) if window >= len(right) else None
+        while True:
+            before, after = left[-window:], right[:window]
+            keep, start = self.last_end(before, left_ids, window >= len(left))
+            skip, end = self.first_end(after, right_ids, window >= len(right))
+            if keep is not None and skip is not None:
+                middle = self.encoding.encode_ordinary(before[start:] + after[:end])
+                own_left, own_right = left_ids[:keep], right_ids[skip:]
+                if self.meet(own_left, middle, start, before) and self.meet(middle, own_right, end, after):
+                    return own_left + middle + own_right
             window *= 2
-        keep = len(left_ids) - self.tokens_over(reversed(left_ids), left[start:])
-        skip = self.tokens_over(right_ids, right[:end])
-        return left_ids[:keep] + self.encoding.encode_ordinary(left[start:] + right[:end]) + right_ids[skip:]
-
-    def tokens_over(self, ids, text: str) -> int:
-        """How many of the first ``ids`` make up ``text``."""
-        left, count = len(text.encode()), 0
-        for token in ids:
-            if left <= 0:
-                break
-            left -= len(self.token_bytes[token])
+
+    def last_end(self, text: str, ids: list[int], whole: bool) -> tuple[int | None, int]:
+        """Where the window may start in ``text``, the end of the left side: ids before that place, and the place."""
+        at = max((m.start() for m in BETWEEN_MATCHES.finditer(text)), default=None)
+        if at is None:
+            if whole:
+                return 0, 0
+            if not is_run(text):
+                return None, 0
+            at = len(text) // 2
+        over, count, size = len(text[at:].encode()), 0, 0
+        while size < over:
+            count += 1
+            size += len(self.token_bytes[ids[-count]])
+        rest = text.encode()[-size:] if size else b""
+        if size > over and rest[0] & 0xC0 == 0x80:  # the token starts inside a character
+            return None, 0
+        return len(ids) - count, len(text) - len(rest.decode())
+
+    def first_end(self, text: str, ids: list[int], whole: bool) -> tuple[int | None, int]:
+        """Where the window may end in ``text``, the start of the right side: ids up to that place, and the place."""
+        first = BETWEEN_MATCHES.search(text, 1)
+        at = first.start() if first else None
+        if at is None:
+            if whole:
+                return len(ids), len(text)
+            if not is_run(text):
+                return None, 0
+            at = len(text) // 2
+        data = text.encode()
+        over, count, size = len(text[:at].encode()), 0, 0
+        while size < over:
+            size += len(self.token_bytes[ids[count]])
             count += 1
-        return count
+        if size < len(data) and data[size] & 0xC0 == 0x80:
+            return None, 0
+        return count, len(data[:size].decode())
+
+    def meet(self, left_ids: list[int], right_ids: list[int], at: int, text: str) -> bool:
+        """Whether both sides are final where they meet, at a place in ``text``."""
+        if not left_ids or not right_ids or BETWEEN_MATCHES.match(text, at):
+            return True
+        pair = [left_ids[-1], right_ids[0]]
+        return self.encoding._encode_single_piece(self.decode(pair)) == pair
 
     def decode(self, ids) -> bytes:
         return b"".join(map(self.token_bytes.__getitem__, ids))
 
 
+def is_run(text: str) -> bool:
+    """Whether all of ``text`` lies in one match of the pattern that is longer than any token."""
+    return len(text) >= RUN_CHARS and (text.isalpha() or WHITE_SPACE.fullmatch(text) is not None)
+
+
 @lru_cache(maxsize=4)
 def codec(rank_file: bytes) -> Codec:
     """The codec of a rank file, built once per worker process."""

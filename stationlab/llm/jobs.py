@@ -14,16 +14,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationlab.llm import (
+    alignment,
     byte_bpe,
     lines,
     nearest,
     packing,
+    pieces,
     quality,
     repeats,
     secrets,
     similar_texts,
     similar_vectors,
     toxicity,
+    whitening,
 )
 from stationlab.llm.labels import fold
 from stationlab.sources import load_table
@@ -37,6 +40,10 @@ def rank_file(name: str, tokenizer_dir: str | None) -> bytes:
     return byte_bpe.read_ranks(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name))
 
 
+def piece_model(tokenizer_dir: str | None) -> bytes:
+    return pieces.read_model(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+
+
 def scored(docs: DataFrame, score: Column, held_out: Column, cut: float) -> DataFrame:
     """A score per document, whether its label was held out of training, and the class the score gives."""
     return docs.select("doc_id", held_out.alias("held_out"), score.alias("score")).withColumn(
@@ -131,3 +138,29 @@ def without_frequent_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Links and classes of documents that share four fifths of their five-word shingles."""
     return similar_texts.link_similar(load_table(spark, tables_dir, "documents"), threshold=0.8)
+
+
+def piece_round_trip(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Count and digest of each document's SentencePiece ids, of the text decoded from them, and of the bytes each stands for."""
+    model = piece_model(tokenizer_dir)
+    encode, decode = pieces.encoder(model), pieces.decoder(model)
+    coded = load_table(spark, tables_dir, "documents").select("doc_id", encode(F.col("text")).alias("coded"))
+    return coded.select(
+        "doc_id",
+        (F.octet_length("coded.ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("coded.ids", 256).alias("ids_sha256"),
+        digest(decode("coded.ids")).alias("decoded_sha256"),
+        F.sha2("coded.places", 256).alias("places_sha256"),
+    )
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding along the eight leading principal components, scaled to a variance of one."""
+    return whitening.whiten(load_table(spark, tables_dir, "embeddings"), components=8)
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of two tokenizers cover each other in every document: counts, links and a digest of the groups."""
+    ranks, model = rank_file("byte_bpe_50k.tiktoken", tokenizer_dir), piece_model(tokenizer_dir)
+    docs = load_table(spark, tables_dir, "documents")
+    return alignment.align(docs, ranks, model, digest=True).withColumnRenamed("groups", "groups_sha256")
