@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from stationlab.llm import byte_bpe, pieces
 from stationlab.session import written
 
-BLOCK_CHARS = 1 << 22  # texts of about so many characters are aligned at once
+BLOCK_CHARS = 1 << 21  # texts of about so many characters are aligned at once
 JOINED_CHARS = 1800  # short words are encoded together
 # A word and the white space before it.  It ends before a space that follows another character.
 WORD = re.compile(r"\s*+\S++(?:[^\S ]\s*+\S++)*+(?:[^\S ]\s*+)?|\s++")
