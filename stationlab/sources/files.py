@@ -11,11 +11,13 @@ from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stationlab.functions.fields import is_blank
 
 FORMATS = ("csv", "json", "parquet", "text")
+LINE_FEED = "\n"
 
 # What the CSV reader takes for NULL.  Spark writes NULL as an unquoted empty
 # field and '' as a quoted empty one ("").  Its reader would take both for
@@ -24,16 +26,36 @@ FORMATS = ("csv", "json", "parquet", "text")
 # NULL while "" reads back as ''.
 CSV_READ_NULL_MARKER = "\u0000"
 
+# A CSV file is split into records at every line end, also at one inside a
+# quoted string.  So line ends are written as two characters that begin with
+# this control character, and turned back on reading.  Text without it, such
+# as any other program's CSV, is not changed.
+ESCAPE = "\x1b"
+ESCAPED = {ESCAPE: ESCAPE + "e", "\n": ESCAPE + "n", "\r": ESCAPE + "r"}
+
+
+def _with_strings(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
+    """``df`` with texts replaced, one after the other, in its string columns."""
+    changed = {}
+    for field in df.schema.fields:
+        if isinstance(field.dataType, T.StringType):
+            value = F.col(f"`{field.name}`")
+            for old, new in pairs:
+                value = F.replace(value, F.lit(old), F.lit(new))
+            changed[field.name] = value
+    return df.withColumns(changed) if changed else df
+
 
 def read_records(spark: SparkSession, paths: str | Sequence[str], keep_blank: bool = False) -> DataFrame:
     """Archive text files as one ``line`` string per record.
 
-    The text reader never splits a record at a comma and keeps every
-    character, including text after the positional part.  Lines that are
+    Only a line feed ends a record: the text reader never splits one at a comma
+    or a carriage return and keeps every character, including text after the
+    positional part.  Lines that are
     empty or only spaces are dropped unless ``keep_blank`` is set.
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
-    lines = spark.read.text(paths).withColumnRenamed("value", "line")
+    lines = spark.read.text(paths, lineSep=LINE_FEED).withColumnRenamed("value", "line")
     return lines if keep_blank else lines.where(~is_blank("line"))
 
 
@@ -60,7 +82,8 @@ def read_table(
         if schema is None:
             raise ValueError("CSV needs a declared schema")
         reader = reader.option("nullValue", options.get("nullValue", CSV_READ_NULL_MARKER))
-        return reader.schema(schema).option("header", header).csv(path)
+        rows = reader.schema(schema).option("header", header).csv(path)
+        return _with_strings(rows, [(new, old) for old, new in reversed(ESCAPED.items())])
     if fmt == "json":
         return (reader.schema(schema) if schema is not None else reader).json(path)
     if fmt == "text":
@@ -103,6 +126,8 @@ def write_table(
         df = df.repartition(1)
     elif min_parts is not None and df.rdd.getNumPartitions() < min_parts:
         df = df.repartition(min_parts)
+    if fmt == "csv":
+        df = _with_strings(df, list(ESCAPED.items()))
     writer = df.write.mode(mode).options(**options)
     if compression is not None:
         writer = writer.option("compression", compression)

@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from stationlab.functions.fields import valid_temperature, year_of
-from stationlab.layout import OBSERVATION_SCHEMA
+from stationlab.functions.fields import is_usable, valid_temperature, year_of
+from stationlab.layout import MISSING_CODES, OBSERVATION_SCHEMA
 from stationlab.operators.filters import in_month
 from stationlab.operators.visibility import low_visibility_counts
 from stationlab.sources.files import path_exists
@@ -162,6 +162,52 @@ def month_summary_from_counts(counts: DataFrame) -> DataFrame:
     return summary.join(medians, "Year", "left").select("Year", "cnt", "AvgTemp", "MedianAirTemp", "sd")
 
 
+LATEST_KEYS = ("WeatherStation", "WBAN")
+
+
+def start_latest_conditions(
+    spark: SparkSession,
+    source_dir: str,
+    dest: str,
+    checkpoint: str,
+    available_now: bool = True,
+    interval: str | None = None,
+    max_files_per_trigger: int | None = None,
+) -> StreamingQuery:
+    """Keep each site's latest time, temperature and visibility current as files arrive.
+
+    The state of a site is the greatest (date, hour, value) seen for each
+    measure.  A maximum does not depend on the order of rows and repeats don't
+    change it, so late rows fill in only where nothing newer is known.  Values
+    are held negated, so that of several at the latest time the lowest wins.
+    """
+    rows = _observation_stream(spark, source_dir, max_files_per_trigger)
+    rows = rows.where(F.col("ObservationDate").isNotNull() & F.col("ObservationHour").isNotNull())
+    time = (F.col("ObservationDate").alias("date"), F.col("ObservationHour").alias("hour"))
+    visibility = F.when(is_usable("VisibilityDistance", MISSING_CODES["VisibilityDistance"]), F.col("VisibilityDistance"))
+    latest = rows.groupBy(*LATEST_KEYS).agg(
+        F.max(F.struct(*time)).alias("latest"),
+        F.max(F.when(valid_temperature(), F.struct(*time, (-F.col("AirTemperature")).alias("less")))).alias("temperature"),
+        F.max(F.when(visibility.isNotNull(), F.struct(*time, (-visibility).alias("less")))).alias("visibility"),
+    )
+    return _start(latest, dest, checkpoint, LATEST_KEYS, available_now, interval)
+
+
+def latest_conditions(state: DataFrame) -> DataFrame:
+    """The state kept by ``start_latest_conditions`` as one plain row per site."""
+    return state.select(
+        *LATEST_KEYS,
+        F.col("latest.date").alias("last_date"),
+        F.col("latest.hour").alias("last_hour"),
+        (0 - F.col("temperature.less")).alias("AirTemperature"),
+        F.col("temperature.date").alias("temperature_date"),
+        F.col("temperature.hour").alias("temperature_hour"),
+        (-F.col("visibility.less")).alias("VisibilityDistance"),
+        F.col("visibility.date").alias("visibility_date"),
+        F.col("visibility.hour").alias("visibility_hour"),
+    )
+
+
 # Spark's event-time watermark starts at the epoch and never moves back, so
 # every event before 1970 would count as late.  The stream's clock is shifted
 # forward by exactly 400 Gregorian years (the calendar repeats after that) and

@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from stationlab.functions.fields import is_blank
 from stationlab.layout import OBSERVATION_LAYOUT, FieldSpec
 from stationlab.operators.decode import decode
+from stationlab.sources.files import LINE_FEED
 
 ARCHIVE_LINE_SCHEMA = T.StructType(
     [
@@ -49,7 +50,7 @@ def start_archive_ingest(
     ``available_now`` processes what is there and stops; otherwise the query
     keeps polling every ``interval``.
     """
-    reader = spark.readStream.format("text")
+    reader = spark.readStream.format("text").option("lineSep", LINE_FEED)
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     lines = reader.load(source_dir).withColumnRenamed("value", "line")
