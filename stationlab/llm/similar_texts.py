@@ -22,8 +22,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stationlab.llm.components import connected_components, roots
+from stationlab.llm.components import roots
 from stationlab.llm.hashing import Spans, mix
+from stationlab.operators.components import connected_components
 from stationlab.session import written
 
 WORDS = 5

@@ -13,8 +13,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stationlab.llm.components import connected_components, roots
+from stationlab.llm.components import roots
 from stationlab.llm.vectors import blocks, is_usable, map_tiles, matrices, numbers
+from stationlab.operators.components import connected_components
 from stationlab.session import written
 
 STRIP = 1024  # rows of a tile multiplied at a time
