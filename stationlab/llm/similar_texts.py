@@ -158,21 +158,26 @@ def candidate_links(sets: DataFrame, threshold: float) -> DataFrame:
         found.append(
             small.repartition("path").sortWithinPartitions("path", "id").mapInPandas(compare_buckets(threshold), "id long, to long")
         )
+        # A group of near copies shares many buckets with the same first set, and meets it once.
+        large = shared.where(F.col("n") > SMALL_BUCKET).select("path", "id", "low")
         first = sets.select(F.col("id").alias("low"), F.col("sketch").alias("low_sketch"))
-        large = written(
-            shared.where(F.col("n") > SMALL_BUCKET)
+        met = written(
+            large.select("id", "low")
+            .distinct()
             .join(sets, "id")
             .join(first, "low")
-            .select("path", "id", "low", "sketch", agreement("sketch", "low_sketch").alias("agree")),
-            "large-buckets",
+            .select("id", "low", agreement("sketch", "low_sketch").alias("agree")),
+            "first-sets",
         )
-        if large.isEmpty():
+        if met.isEmpty():
             break
         # Sets that still share a large bucket after the last split agree in many positions: one class.
         least = 0 if splits == MOST_SPLITS else LINKED
-        found.append(large.where(F.col("agree") >= least).select("id", F.col("low").alias("to")).distinct())
-        again = large.where(F.col("agree") < LEAVES).select("id", F.explode(next_paths("path", "sketch")).alias("path"))
-        placed = written(again, "paths") if splits < MOST_SPLITS else placed
+        found.append(met.where(F.col("agree") >= least).select("id", F.col("low").alias("to")))
+        if splits < MOST_SPLITS:
+            stay = met.where(F.col("agree") < LEAVES).select("id", "low")
+            again = large.join(stay, ["id", "low"]).join(sets, "id")
+            placed = written(again.select("id", F.explode(next_paths("path", "sketch")).alias("path")), "paths")
     links = found[0]
     for more in found[1:]:
         links = links.union(more)
