@@ -9,6 +9,7 @@ is in the first than in the second.  All of it is DataFrame functions.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,31 +35,49 @@ SPAN = "array<struct<start: int, kind_no: int, end: int, kind: string>>"
 KINDS = ("assign", "access", "hex", "random")
 
 
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value worked out once, however often a function inside refers to it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def running(values: Column, step: Callable[[Column, Column], Column]) -> Column:
+    """For each number in an array, what ``step`` has made of 0 and all numbers before it."""
+    start = F.struct(F.lit(0).alias("now"), F.array().cast("array<int>").alias("seen"))
+    return F.aggregate(
+        values,
+        start,
+        lambda a, x: F.struct(step(a["now"], x).alias("now"), F.concat(a["seen"], F.array(a["now"])).alias("seen")),
+        lambda a: a["seen"],
+    )
+
+
 def spans(text: Column, pattern: str, kind: str, group: int = 0, least: int = 0) -> Column:
     """Leftmost non-overlapping matches as spans in code points; with ``least``, those whose group is so long.
 
     The lengths of the matches and of the pieces between them give the positions.
     """
-    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    between = F.split(text, pattern, -1)
-
-    def total(parts: Column, n: Column) -> Column:
-        return F.aggregate(F.slice(parts, F.lit(1), n), F.lit(0), lambda a, x: a + F.length(x))
+    sizes = {
+        "found": F.regexp_extract_all(text, F.lit(pattern), F.lit(0)),
+        "between": F.split(text, pattern, -1),
+        "values": F.regexp_extract_all(text, F.lit(pattern), F.lit(group)),
+    }
+
+    def located(x: Column) -> Column:
+        steps = F.zip_with(F.slice(x["between"], F.lit(1), F.size(x["found"])), x["found"], lambda a, b: a + b)
+        return once(F.struct(x["found"].alias("found"), x["between"].alias("between"), x["values"].alias("values"), running(steps, lambda a, b: a + b).alias("at")), listing)
+
+    def listing(x: Column) -> Column:
+        def span(size: Column, i: Column) -> Column:
+            start = F.get(x["at"], i) + F.get(x["between"], i)
+            return F.struct(
+                start.alias("start"), F.lit(KINDS.index(kind)).alias("kind_no"), (start + size).alias("end"), F.lit(kind).alias("kind")
+            )
 
-    def span(match: Column, i: Column) -> Column:
-        start = total(between, i + 1) + total(found, i)
-        return F.struct(
-            start.alias("start"),
-            F.lit(KINDS.index(kind)).alias("kind_no"),
-            (start + F.length(match)).alias("end"),
-            F.lit(kind).alias("kind"),
-        )
+        every = F.transform(x["found"], span)
+        return F.filter(every, lambda _, i: F.get(x["values"], i) >= least) if least else every
 
-    every = F.transform(found, span)
-    if least:
-        values = F.regexp_extract_all(text, F.lit(pattern), F.lit(group))
-        every = F.filter(every, lambda x, i: F.length(F.get(values, i)) >= least)
-    return F.when(text.rlike(pattern), every).otherwise(F.array().cast(SPAN))
+    measured = F.struct(*[F.transform(parts, F.length).alias(name) for name, parts in sizes.items()])
+    return F.when(text.rlike(pattern), once(measured, located)).otherwise(F.array().cast(SPAN))
 
 
 def pattern_spans(text: Column) -> Column:
@@ -144,15 +163,26 @@ def find_secrets(docs: DataFrame, model: list[float], text_col: str = "text", th
     are kept; one that is already called ``secret_spans`` is replaced.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
-    base = F.col("secret_spans")
 
-    def is_new(x: Column) -> Column:
-        value = F.substring(text, x["start"] + 1, x["end"] - x["start"])
-        return ~F.exists(base, lambda b: (b["start"] < x["end"]) & (x["start"] < b["end"])) & (randomness(value, model) >= threshold)
+    def with_new(x: Column) -> Column:
+        """All spans by start, without candidates that overlap another span or don't look random."""
+
+        def stays(span: Column, i: Column) -> Column:
+            value = F.substring(text, span["start"] + 1, span["end"] - span["start"])
+            # Candidates don't overlap each other, so what starts inside one is a span found before.
+            free = (F.get(x["reach"], i) <= span["start"]) & (F.coalesce(F.get(x["every"], i + 1)["start"], span["end"]) >= span["end"])
+            return F.when(span["old"], True).when(free, randomness(value, model) >= threshold).otherwise(False)
+
+        return F.filter(x["every"], stays)
+
+    def marked(found: Column, old: bool) -> Column:
+        return F.transform(found, lambda x: F.struct(x["start"], x["kind_no"], x["end"], x["kind"], F.lit(old).alias("old")))
 
     found = docs.withColumn("secret_spans", pattern_spans(text))
     for pattern in CANDIDATES:
-        found = found.withColumn("secret_spans", F.array_sort(F.concat(base, F.filter(spans(text, pattern, "random"), is_new))))
+        every = F.array_sort(F.concat(marked(F.col("secret_spans"), True), marked(spans(text, pattern, "random"), False)))
+        kept = once(every, lambda e: once(F.struct(e.alias("every"), running(F.transform(e, lambda x: F.when(x["old"], x["end"]).otherwise(0)), F.greatest).alias("reach")), with_new))
+        found = found.withColumn("secret_spans", F.transform(kept, lambda x: F.struct(x["start"], x["kind_no"], x["end"], x["kind"])))
     return found
 
 
