@@ -34,8 +34,8 @@ MISSED = 0.00004  # highest probability that a pair at the threshold shares no b
 SMALL_BUCKET = 64
 # In a larger bucket, sets this close to its first set leave, and sets that may be similar to one
 # that left are linked to the first set.  Jaccard distances obey the triangle inequality, so a set
-# similar to one that left is no further than 0.2 + 0.15 from the first; the rest is sampling error.
-LEAVES, LINKED = 0.85 * POSITIONS, 0.5 * POSITIONS
+# similar to one that left is no further than 0.2 + 0.2 from the first; the rest is sampling error.
+LEAVES, LINKED = 0.8 * POSITIONS, 0.45 * POSITIONS
 PART = 1 << 17  # words hashed at a time
 BLOCK_ROWS = 1024  # texts of a class compared with each other by one task
 FACTORS = np.random.default_rng(5).integers(0, 1 << 63, POSITIONS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
