@@ -144,8 +144,10 @@ def align_block(aligner: Aligner, texts: list[str | None], digest: bool) -> tupl
     n = len(texts)
     held = list(map(aligner.words, texts))
     n_words = list(map(len, held))
-    word, words = pd.factorize(np.array(list(itertools.chain.from_iterable(held)), object))
-    counts, listing, pairs = align_words(aligner, list(words))
+    numbers: dict[str, int] = {}  # pandas would take words for equal up to a zero byte
+    word = np.fromiter((numbers.setdefault(w, len(numbers)) for w in itertools.chain.from_iterable(held)), np.int64)
+    words = list(numbers)
+    counts, listing, pairs = align_words(aligner, words)
     text_of = np.repeat(np.arange(n), n_words)
     rows = pd.DataFrame({c: sums(text_of, counts[c].to_numpy()[word], n) for c in COUNTS})
     groups, at = [], 0
