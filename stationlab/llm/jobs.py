@@ -142,14 +142,13 @@ def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def piece_round_trip(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Count and digest of each document's SentencePiece ids, of the text decoded from them, and of the bytes each stands for."""
-    model = piece_model(tokenizer_dir)
-    encode, decode = pieces.encoder(model), pieces.decoder(model)
+    encode = pieces.encoder(piece_model(tokenizer_dir), and_back=True)
     coded = load_table(spark, tables_dir, "documents").select("doc_id", encode(F.col("text")).alias("coded"))
     return coded.select(
         "doc_id",
         (F.octet_length("coded.ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("coded.ids", 256).alias("ids_sha256"),
-        digest(decode("coded.ids")).alias("decoded_sha256"),
+        digest(F.col("coded.decoded")).alias("decoded_sha256"),
         F.sha2("coded.places", 256).alias("places_sha256"),
     )
 

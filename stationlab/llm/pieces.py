@@ -160,7 +160,7 @@ def codec(model: bytes) -> PieceCodec:
     return PieceCodec(model)
 
 
-def encoder(model: bytes) -> Callable[[Column | str], Column]:
+def encoder(model: bytes, and_back: bool = False) -> Callable[[Column | str], Column]:
     """A function from a text column to a struct of ``ids`` and ``places``.
 
     Both are little-endian unsigned 32-bit integers.  ``ids`` begins and ends
@@ -168,13 +168,21 @@ def encoder(model: bytes) -> Callable[[Column | str], Column]:
     place i to place i + 1; pieces for single bytes of one character stand for
     nothing but the last, which has all of it.  A null text counts as empty and
     gives the two marks.
+
+    With ``and_back``, the struct also has ``decoded``, the text decoded from the
+    ids, so that one Python worker does both.
     """
 
-    @F.pandas_udf("struct<ids: binary, places: binary>")
+    @F.pandas_udf("struct<ids: binary, places: binary" + (", decoded: string>" if and_back else ">"))
     def encode(texts: pd.Series) -> pd.DataFrame:
-        own = codec(model)
-        coded = [[x.tobytes() for x in own.encode(t or "")] for t in texts]
-        return pd.DataFrame(coded, columns=["ids", "places"])
+        own, out = codec(model), {"ids": [], "places": []} | ({"decoded": []} if and_back else {})
+        for text in texts:
+            ids, places = own.encode(text or "")
+            out["ids"].append(ids.tobytes())
+            out["places"].append(places.tobytes())
+            if and_back:
+                out["decoded"].append(own.decode(out["ids"][-1]))
+        return pd.DataFrame(out, dtype=object)
 
     return encode
 
