@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ("observations", "archive_lines", "date_ranges", "record_layout")
+TABLES = ("observations", "archive_lines", "archive_lines_1940s", "date_ranges", "record_layout", "record_layout_1940s")
 
 
 def data_root() -> str:

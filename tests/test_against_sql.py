@@ -7,7 +7,7 @@ dataset.
 
 import pytest
 
-from stationlab.plans import archive, jobs, profiles, series, storage, temperature, visibility
+from stationlab.plans import archive, climate, jobs, profiles, series, storage, temperature, visibility
 from tests.support import assert_same_rows, duck, duck_rows, spark_rows, tables_dir
 
 
@@ -21,7 +21,7 @@ def pairs(module):
     return found
 
 
-ANALYTIC = [p for m in (visibility, temperature, profiles, archive, series) for p in pairs(m)]
+ANALYTIC = [p for m in (visibility, temperature, profiles, archive, series, climate) for p in pairs(m)]
 WRITING = [p for m in (storage, jobs) for p in pairs(m)]
 
 
