@@ -1,8 +1,9 @@
 """A toxicity score for texts from a learned lexicon, found also where words are misspelled.
 
 The lexicon holds whole words and word stems that are typical of documents
-labelled toxic.  Its entries form a trie.  A Levenshtein automaton over that
-trie reads a word once and tells which entry it is within one edit of, if any.
+labelled toxic, and others that are typical only where a text repeats them.  Its
+entries form a trie.  A Levenshtein automaton over that trie reads a word once
+and tells which entry it is within one edit of, if any.
 The words around a find tell abuse from quotation: quotation marks near it and
 other finds near it are counted apart, and a logistic model weighs the counts.
 """
@@ -10,6 +11,8 @@ other finds near it are counted apart, and a logistic model weighs the counts.
 from __future__ import annotations
 
 import re
+from collections import Counter
+from collections.abc import Set
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -22,7 +25,10 @@ from stationlab.llm.labels import fit_logistic, sample, sigmoid
 WORD = re.compile(r"[^\W\d_]+")
 QUOTES = re.compile(r"[\"“”„«»‹›]")
 STEM_LENGTHS = (4, 5, 6, 7)
-LONGEST = 24  # characters of a word that the automaton reads; entries are shorter
+LONGEST = 24  # entries are shorter
+DECISIVE = LONGEST + 1  # characters after which only a stem can still match
+REPEATS = (1, 2, 3)  # how often a term has to stand in a text to be typical of toxic ones
+FEATURES = 9
 WINDOW = 60  # characters on either side of a find
 FUZZY_LENGTH = 5  # stems and shorter words must match exactly; the words of a stem are entries too
 
@@ -96,9 +102,9 @@ class Automaton:
         """For each word, the entry it matches (-1 for none) and the number of edits."""
         if not words:
             return np.empty((0, 2), np.int64)
-        chars = np.array([w[:LONGEST] for w in words], f"U{LONGEST}").view(np.uint32).reshape(-1, LONGEST)
+        chars = np.array([w[:DECISIVE] for w in words], f"U{DECISIVE}").view(np.uint32).reshape(-1, DECISIVE)
         state = np.full(len(words), self.start, np.int32)
-        for column in range(LONGEST):
+        for column in range(DECISIVE):
             live = np.flatnonzero((chars[:, column] != 0) & (state != 0))
             if not len(live):
                 break
@@ -114,43 +120,56 @@ class Automaton:
 @dataclass
 class ToxicityModel:
     entries: list[tuple[str, bool]]
-    weights: np.ndarray = field(default_factory=lambda: np.zeros(7))
+    repeated: list[tuple[str, bool]] = field(default_factory=list)  # entries that count by how often a text holds them
+    weights: np.ndarray = field(default_factory=lambda: np.zeros(FEATURES))
     ordinary: frozenset[str] = frozenset()  # words that are near an entry but no misspelling of it
 
     def __post_init__(self):
         self.clear()
 
     def __getstate__(self):
-        return self.entries, self.weights, self.ordinary
+        return self.entries, self.repeated, self.weights, self.ordinary
 
     def __setstate__(self, state):
-        self.entries, self.weights, self.ordinary = state
+        self.entries, self.repeated, self.weights, self.ordinary = state
         self.clear()
 
     def clear(self):
-        self.automaton, self.clean, self.hits = None, set(), {}
+        self.automaton, self.clean, self.hits, self.weak = None, set(), {}, {}
 
-    def learn_words(self, words: set[str]) -> None:
+    def learn_words(self, words: Set[str]) -> None:
         """Sort words not seen before into those that match an entry and those that don't."""
         if self.automaton is None:
-            self.automaton = Automaton(self.entries)
+            self.automaton = Automaton(self.entries + self.repeated)
         if len(self.clean) > 1_000_000:
             self.clean = set()
-        new = [w for w in words - self.clean if w not in self.hits]
+        new = [w for w in words - self.clean if w not in self.hits and w not in self.weak]
         entry, edits = self.automaton.read(new).T if new else ((), ())
         for word, e, n in zip(new, entry, edits):
-            if e >= 0 and not (n and word in self.ordinary):
+            if e >= len(self.entries):
+                self.weak[word] = int(e)
+            elif e >= 0 and not (n and word in self.ordinary):
                 self.hits[word] = int(n)
         self.clean.update(new)
 
     def features(self, texts: list[str | None]) -> np.ndarray:
-        """Counts of finds in each whole text: exact and misspelled, quoted or not, and clustered."""
-        out = np.zeros((len(texts), 7))
+        """Counts of finds in each whole text: exact and misspelled, quoted or not, and clustered.
+
+        The last two are the count of the repeated entry found most often, and the
+        length of such texts, since long ones hold it more often by chance.
+        """
+        out = np.zeros((len(texts), FEATURES))
         out[:, 0] = 1
         for row, text in zip(out, texts):
             lower = (text or "").lower()
-            words = set(WORD.findall(lower))
+            found = Counter(WORD.findall(lower))
+            words = found.keys()
             self.learn_words(words)
+            weak = Counter()
+            for word in words & self.weak.keys():
+                weak[self.weak[word]] += found[word]
+            if weak:
+                row[7:] = np.log1p([max(weak.values()), found.total()])
             hits = words & self.hits.keys()
             if not hits:
                 continue
@@ -171,11 +190,12 @@ class ToxicityModel:
 
 
 def typical_entries(
-    labelled: DataFrame, most: int, least_docs: int = 4, least_ratio: float = 20.0
-) -> list[tuple[str, bool]]:
+    labelled: DataFrame, least_docs: int = 4, least_ratio: float = 20.0
+) -> tuple[list[tuple[str, bool]], list[tuple[str, bool]]]:
     """The fewest words and stems that explain the documents labelled toxic.
 
-    ``labelled`` has ``text`` and ``label``.  Candidates occur in at least
+    ``labelled`` has ``text`` and ``label``.  A candidate is a term that stands
+    once, twice or three times in a text.  That is so in at least
     ``least_docs`` toxic documents, in a share of them ``least_ratio`` times that
     of the others.  The one that explains most toxic documents enters first,
     then the one that adds most to it, and so on, so words that only happen to
@@ -183,8 +203,11 @@ def typical_entries(
     toxic texts enter in any case.  So do the words that begin with a chosen
     stem and are typical of toxic documents, however rare: a stem has to match
     exactly, and only a whole word is found when its first letters are
-    misspelled.  Equal texts count once.  At most ``most`` candidates, their
-    places and the words of the chosen stems reach the driver.
+    misspelled.  Equal texts count once.  The candidates, their places and the
+    words of the chosen stems reach the driver; the labelled sample bounds them.
+
+    Returns the entries that tell by standing in a text at all, and those that
+    have to be repeated.
     """
     labelled = labelled.dropDuplicates(["text", "label"])
 
@@ -192,8 +215,13 @@ def typical_entries(
         return {w for w in WORD.findall((text or "").lower()) if 4 <= len(w) < LONGEST}
 
     def terms_of(text: str | None) -> set[str]:
-        words = words_of(text)
-        return {w + "$" for w in words} | {w[:n] for w in words for n in STEM_LENGTHS if len(w) > n}
+        """Terms after the number of times they stand in the text at least; whole words end in a dollar sign."""
+        counts = Counter()
+        for word, n in Counter(WORD.findall((text or "").lower())).items():
+            if len(word) >= 4:
+                for term in (*([word + "$"] if len(word) < LONGEST else []), *(word[:k] for k in STEM_LENGTHS if len(word) > k)):
+                    counts[term] += n
+        return {f"{least}{term}" for term, n in counts.items() for least in REPEATS if n >= least}
 
     terms = F.pandas_udf(lambda texts: pd.Series([list(terms_of(t)) for t in texts], dtype=object), "array<string>")
     totals = {r.label: max(1, r["count"]) for r in labelled.groupBy("label").count().collect()}
@@ -207,8 +235,6 @@ def typical_entries(
     found = (
         counted(terms("text"))
         .where((F.col("toxic") >= least_docs) & (ratio >= least_ratio))
-        .orderBy(F.desc("toxic"), "term")
-        .limit(most)
         .collect()
     )
     clean = {r.term: r.clean for r in found}
@@ -219,15 +245,15 @@ def typical_entries(
     for number, row in enumerate(labelled.where("label = 1").select(known("text").alias("terms")).collect()):
         for term in row.terms:
             explains[term].add(number)
-    common = [t for t in explains if t.endswith("$") and len(explains[t]) >= max(least_docs, totals.get(1, 1) / 20)]
+    common = [t[1:-1] for t in sorted(explains) if t[0] == "1" and t.endswith("$") and len(explains[t]) >= max(least_docs, totals.get(1, 1) / 20)]
     kept: list[tuple[str, bool]] = []
-    while explains:
+    repeated: list[tuple[str, bool]] = []
+    least_gain = max(least_docs, totals.get(1, 1) / 250)
+    while explains := {t: docs for t, docs in explains.items() if len(docs) - 5 * clean[t] >= least_gain}:
         # Of terms that explain the same documents, the longest is the most specific.
-        best = max(explains, key=lambda t: (len(explains[t]) - 5 * clean[t], len(t), t))
+        best = max(explains, key=lambda t: (len(explains[t]) - 5 * clean[t], -int(t[0]), len(t), t))
         new = explains.pop(best)
-        if len(new) - 5 * clean[best] < max(least_docs, totals.get(1, 1) / 250):
-            break
-        kept.append((best.rstrip("$"), not best.endswith("$")))
+        (kept if best[0] == "1" else repeated).append((best[1:].rstrip("$"), not best.endswith("$")))
         for docs in explains.values():
             docs -= new
     stems = {text for text, is_stem in kept if is_stem}
@@ -240,7 +266,8 @@ def typical_entries(
     )
     typical = (F.col("toxic") > 0) & ((F.col("clean") == 0) | (ratio >= least_ratio))
     behind = [r.term for r in counted(forms("text")).where(typical).orderBy("term").collect()] if stems else []
-    return list(dict.fromkeys(kept + [(t.rstrip("$"), False) for t in common + behind]))
+    entries = list(dict.fromkeys(kept + [(t, False) for t in common + behind]))
+    return entries, [entry for entry in dict.fromkeys(repeated) if entry not in entries]
 
 
 def ordinary_words(labelled: DataFrame, model: ToxicityModel, least_docs: int = 4, most_ratio: float = 4.0) -> frozenset[str]:
@@ -272,23 +299,22 @@ def train(
     text_col: str = "text",
     label_col: str = "toxic",
     most: int = 8_000,
-    most_entries: int = 2_000,
 ) -> ToxicityModel:
     """Learn the lexicon and the weights from at most ``most`` labelled documents.
 
-    Only the lexicon, the ordinary words near it and seven counts per document reach the driver.  Where no
+    Only the lexicon, the ordinary words near it and a few counts per document reach the driver.  Where no
     document has a label, the model gives every text a score of 0.5.
     """
     chosen = F.broadcast(sample(labels, id_col, label_col, most))  # at most ``most`` short rows
     own = docs.select(F.col(id_col).alias("sample_id"), F.col(text_col).alias("text")).join(chosen, "sample_id")
-    model = ToxicityModel(typical_entries(own, most_entries))
-    model = ToxicityModel(model.entries, ordinary=ordinary_words(own, model))
+    model = ToxicityModel(*typical_entries(own))
+    model = ToxicityModel(model.entries, model.repeated, ordinary=ordinary_words(own, model))
     counted = F.pandas_udf(lambda texts: pd.Series(list(model.features(list(texts)))), "array<double>")
     rows = own.select("sample_id", "label", counted("text").alias("x")).toPandas().sort_values("sample_id")
     if rows.empty:
         return ToxicityModel([])
     weights = fit_logistic(np.stack(rows["x"].to_numpy()), rows["label"].to_numpy(), ridge=1e-4)
-    return ToxicityModel(model.entries, weights, model.ordinary)
+    return ToxicityModel(model.entries, model.repeated, weights, model.ordinary)
 
 
 def score(text: Column, model: ToxicityModel) -> Column:
