@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationlab.llm.hashing import Spans
@@ -16,6 +16,7 @@ from stationlab.session import written
 ANCHOR = 20  # bytes of the strings that place a window
 PART = 1 << 20  # windows of a text handled at a time
 PLACE = np.uint64((1 << 21) - 1)
+PLACED = ("id", "tie", "start")  # the order of the corpus
 
 
 def segments(data: np.ndarray, size: int) -> Iterator[tuple[np.ndarray, ...]]:
@@ -42,7 +43,7 @@ def segments(data: np.ndarray, size: int) -> Iterator[tuple[np.ndarray, ...]]:
 
 
 def text_segments(size: int):
-    """A function from ``id`` and ``text`` to the segments of each text.
+    """A function from ``id``, ``tie`` and ``text`` to the segments of each text.
 
     A segment that repeats an earlier one of the same text is known to be
     repeated; neighbours of that kind come out as one row.
@@ -50,8 +51,8 @@ def text_segments(size: int):
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [np.empty((6, 0), np.int64)]
-            for number, text in zip(batch["id"], batch["text"]):
+            found = [np.empty((7, 0), np.int64)]
+            for number, tie, text in zip(batch["id"], batch["tie"], batch["text"]):
                 parts = list(segments(np.frombuffer((text or "").encode(), np.uint8), size))
                 if not parts:
                     continue
@@ -62,9 +63,9 @@ def text_segments(size: int):
                 # Lengths of runs of known segments go to the first of each run.
                 head = np.flatnonzero(np.diff(is_known, prepend=False) | ~is_known)
                 windows = np.add.reduceat(windows, head)
-                columns = (np.full(len(head), number), start[head], windows, anchor[head], content[head], is_known[head])
+                columns = (np.full(len(head), number), np.full(len(head), tie), start[head], windows, anchor[head], content[head], is_known[head])
                 found.append(np.stack([c.view(np.int64) if c.dtype == np.uint64 else c.astype(np.int64) for c in columns]))
-            rows = pd.DataFrame(np.concatenate(found, axis=1).T, columns=["id", "start", "windows", "anchor", "content", "known"])
+            rows = pd.DataFrame(np.concatenate(found, axis=1).T, columns=["id", "tie", "start", "windows", "anchor", "content", "known"])
             yield rows.astype({"known": bool})
 
     return cut
@@ -76,10 +77,10 @@ def slices(size: int):
     def take(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             out = []
-            for number, text, places in zip(batch["id"], batch["text"], batch["places"]):
+            for number, tie, text, places in zip(batch["id"], batch["tie"], batch["text"], batch["places"]):
                 data = text.encode()
-                out += [(number, p["start"], p["anchor"], p["busy"], data[p["start"] : p["start"] + p["windows"] + size - 1]) for p in places]
-            yield pd.DataFrame(out, columns=["id", "start", "anchor", "busy", "bytes"])
+                out += [(number, tie, p["start"], p["anchor"], p["busy"], data[p["start"] : p["start"] + p["windows"] + size - 1]) for p in places]
+            yield pd.DataFrame(out, columns=["id", "tie", "start", "anchor", "busy", "bytes"])
 
     return take
 
@@ -93,14 +94,16 @@ def window_rows(rows: pd.DataFrame, size: int) -> pd.DataFrame:
     step = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
     at = (ends - lengths)[row] + step
     hashes = Spans(np.frombuffer(b"".join(rows["bytes"]), np.uint8)).hash(at, at + size)
-    return pd.DataFrame({"hash": hashes.view(np.int64), "id": rows["id"].to_numpy()[row], "start": rows["start"].to_numpy()[row] + step})
+    places = {"id": rows["id"].to_numpy()[row], "tie": rows["tie"].to_numpy()[row], "start": rows["start"].to_numpy()[row] + step}
+    return pd.DataFrame({"hash": hashes.view(np.int64), **places})
 
 
 def repeated_windows(size: int):
     """A function that finds, among the slices of some anchors, the windows that occur earlier."""
 
     def find(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values(["id", "start"])  # so that earlier in the index is earlier in the corpus
+        # Earlier in the index is earlier in the corpus; rows of one document that is listed twice count once.
+        rows = rows.sort_values(list(PLACED)).drop_duplicates(list(PLACED))
         index = RunLengthIndex(list(rows["bytes"]))
         later = index.repeats(size)
         opens = np.flatnonzero(np.diff(later, prepend=-2) != 1)  # neighbouring windows come out as one row
@@ -109,6 +112,7 @@ def repeated_windows(size: int):
         return pd.DataFrame(
             {
                 "id": rows["id"].to_numpy()[slot],
+                "tie": rows["tie"].to_numpy()[slot],
                 "start": rows["start"].to_numpy()[slot] + offset,
                 "windows": np.diff(np.append(opens, len(later))),
             }
@@ -131,56 +135,70 @@ def drop_repeats(
     one.  Strings are judged on the input and may overlap; none crosses
     documents.  Returns the id, ``n_bytes``, ``n_removed``, ``n_spans`` (maximal
     removed runs) and ``kept`` (the other bytes, as binary: a cut may fall
-    inside a character).  Null texts count as empty.  Ids must be unique;
-    documents without an id are returned whole.
-
-    Segments of windows are dealt out by their anchor.  Equal segments need no
-    text: all but the first are repeated.  Where an anchor has different
-    segments, one of each goes into a run-length index, many anchors to an
-    index, which finds their long matches.  The windows of an anchor with more
-    than ``busy_anchor`` different segments are dealt out one by one instead, so
-    that no task has to hold them.
+    inside a character).  Null texts count as empty.
+    Documents without an id are returned whole.  Texts that share an id are
+    documents of their own, in the order of a hash; a row repeated with id and
+    text is one document listed twice, so neither row counts as earlier.
+
+    Segments of windows are compared by their anchor.  Anchors that occur once
+    leave first.  Equal segments need no text: all but the first are repeated,
+    and the first is found by an aggregate, so a passage that stands in every
+    document gathers in no task.  Where an anchor has different segments, one of
+    each goes into a run-length index, many anchors to an index, which finds
+    their long matches.  The windows of an anchor with more than ``busy_anchor``
+    different segments are dealt out one by one instead.
     """
-    own = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    cut = own.where("id is not null").mapInPandas(
-        text_segments(size), "id long, start long, windows long, anchor long, content long, known boolean"
+    text = F.col(text_col)
+    own = docs.select(F.col(id_col).cast("long").alias("id"), F.xxhash64(F.coalesce(text, F.lit(""))).alias("tie"), text.alias("text"))
+    cut = written(
+        own.where("id is not null").mapInPandas(
+            text_segments(size), "id long, tie long, start long, windows long, anchor long, content long, known boolean"
+        ),
+        "segments",
+    )
+    place = F.struct(*PLACED)
+    new = cut.where("not known")
+    anchors = (
+        new.groupBy("anchor")
+        .agg(F.count(F.lit(1)).alias("n"), (F.min("content") != F.max("content")).alias("differs"))
+        .where("n > 1")
+        .drop("n")
     )
-    same = Window.partitionBy("anchor", "content").orderBy("id", "start")
-    anchored = Window.partitionBy("anchor")
+    shared = written(new.drop("known").join(anchors, "anchor"), "shared-anchors")
+    first = shared.groupBy("anchor", "content").agg(F.min(place).alias("first"))
     marked = written(
-        cut.withColumn("anchor", F.when(F.col("known"), F.xxhash64("id", "start")).otherwise(F.col("anchor")))
-        .withColumn("known", F.col("known") | (F.row_number().over(same) > 1))
-        .withColumn("differs", F.min("content").over(anchored) != F.max("content").over(anchored))
+        shared.join(first, ["anchor", "content"])
+        .withColumn("known", F.col("first") != place)
         .where("known or differs")
-        .drop("content", "differs"),
-        "segments",
+        .drop("content", "differs", "first"),
+        "marked-segments",
     )
     open_segments = marked.where("not known")
     busy = open_segments.groupBy("anchor").count().where(F.col("count") > busy_anchor).select("anchor", F.lit(True).alias("busy"))
     places = (
         open_segments.join(written(busy, "busy-anchors"), "anchor", "left")
-        .groupBy("id")
-        .agg(F.collect_list(F.struct("start", "windows", "anchor", F.coalesce("busy", F.lit(False)).alias("busy"))).alias("places"))
+        .groupBy("id", "tie")
+        .agg(F.collect_set(F.struct("start", "windows", "anchor", F.coalesce("busy", F.lit(False)).alias("busy"))).alias("places"))
     )
     taken = written(
-        own.join(places, "id").mapInPandas(slices(size), "id long, start long, anchor long, busy boolean, bytes binary"),
+        own.join(places, ["id", "tie"]).mapInPandas(slices(size), "id long, tie long, start long, anchor long, busy boolean, bytes binary"),
         "segment-bytes",
     )
     groups = max(1, -(-open_segments.count() // group_rows))
     few = (
         taken.where("not busy")
         .groupBy(F.pmod("anchor", F.lit(groups)).alias("part"))
-        .applyInPandas(repeated_windows(size), "id long, start long, windows long")
+        .applyInPandas(repeated_windows(size), "id long, tie long, start long, windows long")
     )
     one_by_one = taken.where("busy").mapInPandas(
-        lambda batches: (window_rows(b, size) for b in batches if len(b)), "hash long, id long, start long"
+        lambda batches: (window_rows(b, size) for b in batches if len(b)), "hash long, id long, tie long, start long"
     )
-    first = Window.partitionBy("hash").orderBy("id", "start")
-    many = one_by_one.withColumn("n", F.row_number().over(first)).where("n > 1").select("id", "start", F.lit(1).cast("long").alias("windows"))
+    firsts = one_by_one.groupBy("hash").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
+    many = one_by_one.join(firsts, "hash").where(F.col("first") != place).select(*PLACED, F.lit(1).cast("long").alias("windows"))
     repeats = (
-        marked.where("known").select("id", "start", "windows").union(few).union(many)
-        .groupBy("id")
-        .agg(F.collect_list(F.struct("start", "windows")).alias("repeats"))
+        cut.where("known").select(*PLACED, "windows").union(marked.where("known").select(*PLACED, "windows")).union(few).union(many)
+        .groupBy("id", "tie")
+        .agg(F.collect_set(F.struct("start", "windows")).alias("repeats"))
     )
 
     @F.pandas_udf("struct<n_bytes: long, n_removed: long, n_spans: long, kept: binary>")
@@ -197,4 +215,4 @@ def drop_repeats(
             out.append((len(data), int(gone.sum()), n_spans, data[~gone].tobytes()))
         return pd.DataFrame(out, columns=["n_bytes", "n_removed", "n_spans", "kept"])
 
-    return own.join(repeats, "id", "left").select(F.col("id").alias(id_col), remove("text", "repeats").alias("r")).select(id_col, "r.*")
+    return own.join(repeats, ["id", "tie"], "left").select(F.col("id").alias(id_col), remove("text", "repeats").alias("r")).select(id_col, "r.*")
