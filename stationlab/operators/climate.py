@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationlab.functions.fields import valid_temperature
-from stationlab.operators.nearby import SITE, nearby_sites, placed
+from stationlab.operators.nearby import SITE, median_nearby, placed, with_nearby
 from stationlab.session import written
 
 
@@ -119,15 +119,10 @@ def homogenize(
     monthly = written(monthly.withColumn("anomaly", F.col("temperature") - F.avg("temperature").over(usual)), "monthly-means")
     counts = placed(valid).groupBy(*SITE).count()
     place = F.max_by(F.struct("Latitude", "Longitude"), F.struct("count", "Latitude", "Longitude")).alias("place")
-    sites = written(counts.groupBy(*key).agg(place).select(*key, "place.*"), "site-places")
-    pairs = nearby_sites(sites, radius_km).select(
-        *[F.col(f"site.{c}").alias(c) for c in key], *[F.col(f"other.{c}").alias(f"other_{c}") for c in key]
-    )
-    others = monthly.select(*[F.col(c).alias(f"other_{c}") for c in key], "month", "anomaly")
-    around = (
-        pairs.join(others, [f"other_{c}" for c in key])
-        .groupBy(*key, "month")
-        .agg(F.count("anomaly").alias("n_neighbours"), F.median("anomaly").alias("reference"))
+    sites = counts.groupBy(*key).agg(place).select(*key, "place.*")
+    anomalies = monthly.join(sites, [*key]).select(*SITE, F.col("month").alias("time"), F.col("anomaly").alias("value"))
+    around = with_nearby(anomalies, radius_km, "year", median_nearby).select(
+        *key, F.col("time").alias("month"), "n_neighbours", F.col("around").alias("reference")
     )
     compared = monthly.join(around, [*key, "month"], "left").select(
         *key,

@@ -9,7 +9,11 @@ poles need no special treatment, and no site is compared with far ones.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +24,8 @@ from stationlab.session import written
 
 EARTH_RADIUS_KM = 6371.0
 SITE = ("WeatherStation", "WBAN", "Latitude", "Longitude")
+TILE_RADII = 4  # the edge of a tile; in larger ones more sites meet in vain, smaller ones send a site to more of them
+PAIRS_AT_ONCE = 4_000_000
 
 
 def chord(radius_km: float) -> float:
@@ -61,6 +67,88 @@ def placed(df: DataFrame) -> DataFrame:
     )
 
 
+def tiles_in_reach(reach_km: float, size_km: float) -> Column:
+    """The tiles of space, cubes of ``size_km``, that hold places at most ``reach_km`` from a site along each axis."""
+    x, y, z = (
+        F.sequence(F.floor((p - reach_km) / size_km), F.floor((p + reach_km) / size_km)) for p in point(F.col("Latitude"), F.col("Longitude"))
+    )
+    return F.flatten(F.flatten(F.transform(x, lambda i: F.transform(y, lambda j: F.transform(
+        z, lambda k: F.struct(i.alias("x"), j.alias("y"), k.alias("z"))
+    )))))
+
+
+def mean_nearby(near: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """The mean of all nearby values: one row per row of ``near`` (sites by sites), one column per column of ``values``."""
+    known = ~np.isnan(values)
+    return (near @ np.where(known, values, 0.0)) / (near @ known.astype(float))
+
+
+def median_nearby(near: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """The median of all nearby values, laid out like ``mean_nearby``."""
+    by_time = np.ascontiguousarray(values.T)
+    out, time = np.full((len(near), len(by_time)), np.nan), np.arange(len(by_time))
+    for i, close in enumerate(near):
+        held = np.sort(by_time[:, np.flatnonzero(close)], axis=1)  # NaN comes last
+        if held.size:
+            n = (~np.isnan(held)).sum(axis=1)
+            out[i] = (held[time, (n - 1) // 2] + held[time, n // 2]) / 2
+    return out
+
+
+def compare_tile(reach_km: float, summary: Callable[[np.ndarray, np.ndarray], np.ndarray]):
+    """A function from the series in reach of one tile to the values of the tile's own sites beside those nearby."""
+
+    def compare(series: pa.Table) -> pa.Table:
+        places = np.column_stack([series[axis].to_numpy() for axis in "xyz"])
+        # A site without a station id or WBAN can't be told from another one by it.
+        ids = [series[c].combine_chunks().dictionary_encode().indices.fill_null(-1).to_numpy() for c in SITE[:2]]
+        times, at = np.unique(pc.list_flatten(series["times"]).to_numpy(), return_inverse=True)
+        values = np.full((len(places), len(times)), np.nan)
+        values[np.repeat(np.arange(len(places)), pc.list_value_length(series["times"]).to_numpy()), at] = pc.list_flatten(series["values"]).to_numpy()
+        known = (~np.isnan(values)).astype(float)
+        own, found = np.flatnonzero(series["own"].to_numpy()), []
+        step = max(1, PAIRS_AT_ONCE // len(places))
+        for part in (own[i : i + step] for i in range(0, len(own), step)):
+            distance = sum((p[part, None] - p) ** 2 for p in places.T)
+            different = [(c[part, None] != c) & (c[part, None] >= 0) & (c >= 0) for c in ids]
+            near = (distance <= reach_km**2) & (different[0] | different[1])
+            n = near @ known
+            site, time = np.nonzero((n > 0) & (known[part] > 0))
+            if len(site):
+                found.append((part[site], time, n[site, time], summary(near, values)[site, time]))
+        site, time, n, around = map(np.concatenate, zip(*found)) if found else (np.zeros(0, int),) * 4
+        columns = [series[c].take(pa.array(site)) for c in SITE]
+        columns += [pa.array(times[time], pa.date32()), pa.array(values[site, time]), pa.array(n, pa.int64(), safe=False), pa.array(around, pa.float64())]
+        return pa.table(columns, names=[*SITE, "time", "value", "n_neighbours", "around"])
+
+    return compare
+
+
+def with_nearby(
+    values: DataFrame, radius_km: float, period: str, summary: Callable[[np.ndarray, np.ndarray], np.ndarray]
+) -> DataFrame:
+    """Each site's ``value`` at a ``time`` beside the number and the ``summary`` of all others nearby at that time.
+
+    ``values`` holds each site (see ``SITE``) and time once.  Nearby are the sites at most ``radius_km``
+    away that differ in station or WBAN.  Values without any are left out.
+
+    Space is cut into tiles.  A site's values of one ``period`` ("quarter", "year") travel as one row to each of the
+    few tiles in its reach, and a task compares the sites of one tile and period.  So
+    what is shuffled and held grows with the values, not with the pairs of sites.
+    """
+    reach = chord(radius_km) * (1 + 1e-12)
+    size = TILE_RADII * max(reach, 1.0)
+    series = (
+        values.groupBy(*SITE, F.trunc("time", period).alias("period"))
+        .agg(F.collect_list(F.struct("time", "value")).alias("held"))
+        .select(*SITE, "period", F.col("held.time").alias("times"), F.col("held.value").alias("values"))
+    )
+    places = [p.alias(axis) for p, axis in zip(point(F.col("Latitude"), F.col("Longitude")), "xyz")]
+    sent = series.select("*", *places, cube(size).alias("home"), F.explode(tiles_in_reach(reach, size)).alias("tile"))
+    schema = "WeatherStation string, WBAN string, Latitude double, Longitude double, time date, value double, n_neighbours long, around double"
+    return sent.withColumn("own", F.col("home") == F.col("tile")).drop("home").groupBy("tile", "period").applyInArrow(compare_tile(reach, summary), schema)
+
+
 def nearby_sites(sites: DataFrame, radius_km: float) -> DataFrame:
     """Pairs of sites at most ``radius_km`` apart that differ in station or WBAN, as structs ``site`` and ``other``.
 

@@ -4,6 +4,7 @@ import collections
 import datetime as dt
 import math
 import random
+import statistics
 
 import pytest
 from pyspark.sql import functions as F
@@ -60,6 +61,21 @@ def test_neighbours(spark, rows):
     assert all(g == pytest.approx(want[k]) for k, g in got.items())
 
 
+def test_median_of_nearby_values(spark, rows):
+    held = {r[:5]: r[5] for r in rows if on_globe(r) and r[5] is not None}
+    want = {}
+    for a, value in held.items():
+        near = [v for b, v in held.items() if a[4] == b[4] and a[:2] != b[:2] and km(a[2:4], b[2:4]) <= 900]
+        if near:
+            want[a] = (value, len(near), statistics.median(near))
+    values = spark.createDataFrame([(*k, v) for k, v in held.items()], "WeatherStation string, WBAN string, Latitude double, Longitude double, time date, value double")
+    around = nearby.with_nearby(values, 900, "year", nearby.median_nearby)
+    got = {tuple(r)[:5]: tuple(r)[5:] for r in around.collect()}
+    assert len(want) > 200 and got.keys() == want.keys()
+    assert all(g == pytest.approx(want[k]) for k, g in got.items())
+    assert "Join" not in around._jdf.queryExecution().executedPlan().toString()  # pairs of sites would outgrow the values
+
+
 @pytest.mark.parametrize("radius", [200, 900])
 def test_fog_events(spark, rows, radius):
     days = sorted({(r[4], *r[:4]) for r in rows if on_globe(r) and r[6] is not None and r[6] < 200})
