@@ -149,47 +149,20 @@ def with_nearby(
     return sent.withColumn("own", F.col("home") == F.col("tile")).drop("home").groupBy("tile", "period").applyInArrow(compare_tile(reach, summary), schema)
 
 
-def nearby_sites(sites: DataFrame, radius_km: float) -> DataFrame:
-    """Pairs of sites at most ``radius_km`` apart that differ in station or WBAN, as structs ``site`` and ``other``.
-
-    Both orders of a pair are listed.  ``sites`` holds each site once.
-    """
-    size = chord(radius_km) * (1 + 1e-9)
-    a = sites.select(*SITE, cube(size).alias("cube"))
-    b = sites.select(*SITE, F.explode(cubes_around(cube(size), 1)).alias("cube"))
-    different = (F.col("a.WeatherStation") != F.col("b.WeatherStation")) | (F.col("a.WBAN") != F.col("b.WBAN"))
-    pairs = a.alias("a").join(b.alias("b"), F.col("a.cube") == F.col("b.cube"))
-    return pairs.where(different & (distance_km("a", "b") <= radius_km)).select(
-        *[F.struct(*[F.col(f"{t}.{c}") for c in SITE]).alias(name) for t, name in (("a", "site"), ("b", "other"))]
-    )
-
-
 def neighbour_temperature_check(df: DataFrame, radius_km: float = 500.0) -> DataFrame:
     """Each site's daily mean temperature beside the mean of all sites nearby on the same day.
 
-    Sites are joined once, not once a day; the pairs then meet the daily
-    means, which are a few thousand per site at most.  Neighbours count equally,
-    whatever the number of their observations.  Days without any neighbour
-    are left out.
+    Neighbours count equally, whatever the number of their observations.  Days
+    without any neighbour are left out.
     """
-    daily = written(
-        placed(df).where(valid_temperature()).groupBy(F.struct(*SITE).alias("site"), "ObservationDate").agg(F.avg("AirTemperature").alias("daily_mean")),
-        "daily-means",
-    )
-    pairs = nearby_sites(daily.select("site.*").distinct(), radius_km)
-    around = (
-        daily.withColumnRenamed("site", "other")
-        .join(pairs, "other")
-        .groupBy("site", "ObservationDate")
-        .agg(F.count(F.lit(1)).alias("n_neighbours"), F.avg("daily_mean").alias("neighbour_mean"))
-    )
-    return daily.join(around, ["site", "ObservationDate"]).select(
-        "site.*",
-        "ObservationDate",
-        "daily_mean",
+    daily = placed(df).where(valid_temperature()).groupBy(*SITE, F.col("ObservationDate").alias("time")).agg(F.avg("AirTemperature").alias("value"))
+    return with_nearby(daily, radius_km, "quarter", mean_nearby).select(
+        *SITE,
+        F.col("time").alias("ObservationDate"),
+        F.col("value").alias("daily_mean"),
         "n_neighbours",
-        "neighbour_mean",
-        (F.col("daily_mean") - F.col("neighbour_mean")).alias("difference"),
+        F.col("around").alias("neighbour_mean"),
+        (F.col("value") - F.col("around")).alias("difference"),
     )
 
 

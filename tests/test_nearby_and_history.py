@@ -56,9 +56,11 @@ def test_neighbours(spark, rows):
         near = [m for b, m in daily.items() if a[4] == b[4] and a[:2] != b[:2] and km(a[2:4], b[2:4]) <= 500]
         if near:
             want[a] = (mean, len(near), sum(near) / len(near), mean - sum(near) / len(near))
-    got = {tuple(r)[:5]: tuple(r)[5:] for r in nearby.neighbour_temperature_check(spark.createDataFrame(rows, SCHEMA)).collect()}
+    checked = nearby.neighbour_temperature_check(spark.createDataFrame(rows, SCHEMA))
+    got = {tuple(r)[:5]: tuple(r)[5:] for r in checked.collect()}
     assert len(want) > 200 and got.keys() == want.keys()
     assert all(g == pytest.approx(want[k]) for k, g in got.items())
+    assert "Join" not in checked._jdf.queryExecution().executedPlan().toString()  # pairs of sites would outgrow the days
 
 
 def test_median_of_nearby_values(spark, rows):
