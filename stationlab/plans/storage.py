@@ -23,6 +23,9 @@ from stationlab.sources.tables import load_table, table_path
 # a row per part (a header mismatch) would show.
 ROUNDTRIP_PARTS = 4
 
+# JSON repeats every column name in every row; plain files take about ten times the space.
+TEXT_COMPRESSION = "gzip"
+
 
 def _observations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load_table(spark, tables_dir, "observations").select(*OBSERVATION_COLUMNS)
@@ -92,10 +95,11 @@ PARQUET_ROUNDTRIP_SQL = _ALL_OBSERVATIONS_SQL
 
 
 def save_copies(df: DataFrame, root: str, mode: str = "errorifexists") -> dict[str, str]:
-    """Save headerless multi-part CSV, JSON lines and Parquet copies of a table under ``root``."""
+    """Save headerless multi-part CSV, JSON lines and Parquet copies of a table under ``root``; text is compressed."""
     paths = {fmt: f"{root}/{fmt}" for fmt in ("csv", "json", "parquet")}
     for fmt, path in paths.items():
-        write_table(df, path, fmt, mode=mode, min_parts=ROUNDTRIP_PARTS if fmt != "parquet" else None)
+        text = {"compression": TEXT_COMPRESSION, "min_parts": ROUNDTRIP_PARTS} if fmt != "parquet" else {}
+        write_table(df, path, fmt, mode=mode, **text)
     return paths
 
 

@@ -13,7 +13,7 @@ from pyspark.sql.utils import AnalysisException
 from stationlab.layout import DECLARED_SCHEMA, OBSERVATION_COLUMNS, OBSERVATION_SCHEMA
 from stationlab.operators.conform import conform
 from stationlab.plans import jobs
-from stationlab.plans.storage import read_partitioned, write_partitioned
+from stationlab.plans.storage import read_copies, read_partitioned, save_copies, write_partitioned
 from stationlab.plans.temperature import save_month_summary
 from stationlab.sources.files import convert, read_records, read_table, write_table
 from tests.support import tables_dir
@@ -90,6 +90,15 @@ def test_json_roundtrip_with_schema(spark, obs):
     assert same_multiset(read_table(spark, path, "json", schema=OBSERVATION_SCHEMA), obs)
 
 
+def test_text_copies_are_compressed(spark, obs):
+    root = fresh()
+    paths = save_copies(obs, root)
+    for fmt in ("csv", "json"):
+        parts = glob.glob(f"{paths[fmt]}/part-*")
+        assert len(parts) > 1 and all(p.endswith(f".{fmt}.gz") for p in parts)
+    assert same_multiset(read_copies(spark, paths).where("format = 'json'").drop("format"), obs)
+
+
 def test_conform_restores_a_column_null_everywhere(spark, obs):
     blanked = obs.withColumn("DewPoint", F.lit(None).cast("float")).withColumn("VDQualityCode", F.lit(None).cast("int"))
     path = os.path.join(fresh(), "j")
