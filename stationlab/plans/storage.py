@@ -77,7 +77,7 @@ JSON_ROUNDTRIP_SQL = _ALL_OBSERVATIONS_SQL
 def json_conform_inferred(spark: SparkSession, tables_dir: str) -> DataFrame:
     """JSON lines read with an inferred schema, then conformed by name to the canonical one."""
     path = scratch_path(spark, "json-inferred")
-    write_table(_observations(spark, tables_dir), path, "json", min_parts=ROUNDTRIP_PARTS)
+    write_table(_observations(spark, tables_dir), path, "json", compression=TEXT_COMPRESSION, min_parts=ROUNDTRIP_PARTS)
     return conform(read_table(spark, path, "json"), OBSERVATION_SCHEMA)
 
 
