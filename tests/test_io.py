@@ -13,7 +13,7 @@ from pyspark.sql.utils import AnalysisException
 from stationlab.layout import DECLARED_SCHEMA, OBSERVATION_COLUMNS, OBSERVATION_SCHEMA
 from stationlab.operators.conform import conform
 from stationlab.plans import jobs
-from stationlab.plans.storage import json_conform_inferred, read_copies, read_partitioned, save_copies, write_partitioned
+from stationlab.plans.storage import json_conform_inferred, json_roundtrip, read_copies, read_partitioned, save_copies, write_partitioned
 from stationlab.plans.temperature import save_month_summary
 from stationlab.sources.files import convert, read_records, read_table, write_table
 from tests.support import tables_dir
@@ -99,7 +99,7 @@ def test_text_copies_are_compressed(spark, obs):
     assert same_multiset(read_copies(spark, paths).where("format = 'json'").drop("format"), obs)
 
 
-@pytest.mark.parametrize("job", [json_conform_inferred])
+@pytest.mark.parametrize("job", [json_conform_inferred, json_roundtrip])
 def test_json_is_saved_compressed(spark, job):
     files = job(spark, tables_dir("sf0.001")).inputFiles()
     assert files and all(f.endswith(".json.gz") for f in files)
