@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from stationlab.functions.fields import is_usable, valid_temperature
 from stationlab.layout import MISSING_CODES
+from stationlab.session import in_small_parts
 
 MONTHS = tuple(range(1, 13))
 
@@ -161,6 +162,10 @@ VISIBILITY_FEATURES = (
     "ceiling", "ceiling_missing", "spread", "spread_missing", "pressure", "pressure_missing",
     "wind_sin", "wind_cos", "doy_sin", "doy_cos", "hour_sin", "hour_cos",
 )
+VISIBILITY_INPUTS = (
+    "VisibilityDistance", "SkyCeilingHeight", "AirTemperature", "DewPoint", "AtmosphericPressure",
+    "WindDirection", "ObservationDate", "ObservationHour",
+)
 
 
 def visibility_features(df: DataFrame, below: int = 200) -> DataFrame:
@@ -187,11 +192,13 @@ def fit_low_visibility_classifier(train: DataFrame, below: int = 200, reg: float
     """Logistic regression for visibility under ``below``, classes weighted to balance.
 
     Rows whose visibility is unknown (NULL or the missing code) do not train.
+    Every step of the fit reads all features again, so they are held in small parts.
     """
     rows = visibility_features(train, below).where(F.col("label").isNotNull())
     stats = rows.agg(F.count(F.lit(1)).alias("n"), F.sum("label").alias("pos")).first()
     n, pos = stats["n"], stats["pos"] or 0.0
     w_pos = (n - pos) / pos if pos else 1.0
+    rows = visibility_features(in_small_parts(train.select(*VISIBILITY_INPUTS), n), below).where(F.col("label").isNotNull())
     weighted = rows.withColumn("weight", F.when(F.col("label") == 1.0, F.lit(w_pos)).otherwise(F.lit(1.0)))
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=list(VISIBILITY_FEATURES), outputCol="features"),

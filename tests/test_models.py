@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from stationlab.layout import OBSERVATION_SCHEMA
 from stationlab.operators import models
+from stationlab.session import in_small_parts
 from tests.support import tables_dir
 
 
@@ -102,3 +103,9 @@ def test_climate_clusters_have_the_same_columns_for_few_stations(spark):
         found = models.station_climate_clusters(df.where(F.col("WeatherStation").isin(stations)))
         assert found.columns == ["WeatherStation", "cluster", "n_months", "annual_mean", "coldest_month", "warmest_month"]
         assert len({r.cluster for r in found.collect()}) == len(stations)
+
+
+def test_large_splits_are_dealt_in_small_parts(spark):
+    rows = spark.range(0, 1000, 1, 2)
+    assert in_small_parts(rows, 1000, 100).rdd.getNumPartitions() == 10
+    assert in_small_parts(rows, 1000, 600) is rows
