@@ -4,10 +4,10 @@ Candidates come from a chosen-path join.  A set is sketched by min-hashes, so
 two sets agree in each position with the probability of their similarity.  A
 run starts with all sets in one bucket and splits it by a few positions drawn
 at random: sets that share the value go on together.  On average one copy of a
-pair at the threshold survives each split.  Buckets that have become small are
-compared pair by pair.  In larger ones, near copies of the first set are linked
-to it and leave, and the others are split again.  Independent runs make it
-unlikely that a pair is missed in all of them.
+pair at the threshold survives each split.  Buckets of up to about two thousand
+sets are compared pair by pair.  In larger ones, near copies of the first set
+are linked to it and leave, and the others are split again.  Independent runs
+make it unlikely that a pair is missed in all of them.
 
 Candidates only tell which texts belong to the same class.  Within each class,
 every pair is then compared once by its full sets, so links are exact.
@@ -31,7 +31,7 @@ WORDS = 5
 POSITIONS = 64  # min-hashes in a sketch
 FIRST_SPLITS, MOST_SPLITS = 2, 6
 MISSED = 0.00004  # highest probability that a pair at the threshold shares no bucket in any run
-SMALL_BUCKET = 64
+SMALL_BUCKET = 2048  # sets compared with each other, which costs less than to split the bucket again and again
 # In a larger bucket, sets this close to its first set leave, and sets that may be similar to one
 # that left are linked to the first set.  Jaccard distances obey the triangle inequality, so a set
 # similar to one that left is no further than 0.2 + 0.2 from the first; the rest is sampling error.
@@ -40,6 +40,7 @@ PART = 1 << 17  # words hashed at a time
 BLOCK_ROWS = 1024  # texts of a class compared with each other by one task
 FACTORS = np.random.default_rng(5).integers(0, 1 << 63, POSITIONS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 DRAWS = mix(np.arange(1, POSITIONS + 1, dtype=np.uint64))
+ONE_BY_ONE = 32  # in buckets up to this size, pairs are compared for all buckets of a batch at once
 SETS_AT_ONCE = 512  # sets whose first paths are drawn together
 
 
@@ -93,6 +94,14 @@ def unpack(sketches: pd.Series) -> np.ndarray:
     return np.frombuffer(b"".join(sketches), "<u2").reshape(-1, POSITIONS)
 
 
+def close_groups(sketches: np.ndarray, least: float) -> np.ndarray:
+    """For each sketch the smallest row number it is joined with by sketches that agree in ``least`` positions."""
+    agree = np.zeros((len(sketches), len(sketches)), np.uint8)
+    for values in np.ascontiguousarray(sketches.T):
+        agree += values[:, None] == values
+    return roots(*np.nonzero(np.triu(agree >= least, 1)), len(sketches))
+
+
 def compare_buckets(threshold: float):
     """A function over rows sorted by path and id that links the sets of each bucket whose sketches are close."""
     # Four standard deviations below the threshold, so that hardly any true pair is lost.
@@ -111,8 +120,13 @@ def compare_buckets(threshold: float):
     def links(rows: pd.DataFrame) -> pd.DataFrame:
         path, ids, found = rows["path"].to_numpy(), rows["id"].to_numpy(), [np.empty((2, 0), np.int64)]
         sketches = unpack(rows["sketch"]) if len(rows) else None
-        for step in range(1, len(rows)):
-            i = np.flatnonzero(path[step:] == path[:-step])
+        edges = np.concatenate([[0], np.flatnonzero(path[1:] != path[:-1]) + 1, [len(path)]])
+        for low, high in zip(edges[:-1], edges[1:]):
+            if high - low > ONE_BY_ONE:
+                found.append(np.stack([np.arange(high - low), close_groups(sketches[low:high], least)]) + low)
+        near = np.repeat(np.diff(edges) <= ONE_BY_ONE, np.diff(edges))
+        for step in range(1, ONE_BY_ONE):
+            i = np.flatnonzero(near[step:] & (path[step:] == path[:-step]))
             if not len(i):
                 break
             i = i[(sketches[i] == sketches[i + step]).sum(axis=1) >= least]
@@ -160,6 +174,8 @@ def candidate_links(sets: DataFrame, threshold: float) -> DataFrame:
         )
         # A group of near copies shares many buckets with the same first set, and meets it once.
         large = shared.where(F.col("n") > SMALL_BUCKET).select("path", "id", "low")
+        if large.isEmpty():
+            break
         first = sets.select(F.col("id").alias("low"), F.col("sketch").alias("low_sketch"))
         met = written(
             large.select("id", "low")
@@ -169,8 +185,6 @@ def candidate_links(sets: DataFrame, threshold: float) -> DataFrame:
             .select("id", "low", agreement("sketch", "low_sketch").alias("agree")),
             "first-sets",
         )
-        if met.isEmpty():
-            break
         # Sets that still share a large bucket after the last split agree in many positions: one class.
         least = 0 if splits == MOST_SPLITS else LINKED
         found.append(met.where(F.col("agree") >= least).select("id", F.col("low").alias("to")))
