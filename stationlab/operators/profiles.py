@@ -164,10 +164,11 @@ def preview_rows(df: DataFrame, n: int = 10, order_by: Sequence[str] | None = No
 def dedupe(df: DataFrame) -> DataFrame:
     """Each distinct row once (NULL equals NULL); a hash aggregate over all columns.
 
-    Copies are dropped inside each task before the shuffle, so only distinct
-    rows per task cross the network.
+    Rows are dealt by their content first.  A task then holds the distinct rows
+    of one shuffle partition, not those of an input split, which can be ten
+    million in a well-compressed table.
     """
-    return df.distinct()
+    return df.repartition(*[F.col(f"`{c}`") for c in df.columns]).distinct()
 
 
 def station_site_moves(df: DataFrame, codes: Mapping[str, float] = MISSING_CODES) -> DataFrame:

@@ -4,6 +4,7 @@ import os
 
 import pytest
 
+from stationlab.operators import profiles as operators
 from stationlab.operators import temperature as temp
 from stationlab.operators import visibility as vis
 from stationlab.plans import archive, profiles, temperature, visibility
@@ -58,3 +59,10 @@ def test_no_python_in_plans(spark, fn):
 def test_late_lines_windows_are_bounded_by_blocks(spark):
     p = plan(archive.late_lines_report(spark, tables_dir("sf0.001")))
     assert "hashpartitioning(source_file#" in p and "block" in p
+
+
+def test_repeats_are_removed_after_the_shuffle_and_not_per_input_split(spark, obs):
+    nodes = [line.split("(")[0].strip(" +-:*") for line in plan(operators.dedupe(obs)).splitlines()]
+    exchange = next(i for i, n in enumerate(nodes) if n.startswith("Exchange"))
+    assert sum(n.startswith("Exchange") for n in nodes) == 1
+    assert not any("HashAggregate" in n for n in nodes[exchange:])
