@@ -12,6 +12,7 @@ from stationlab.functions.fields import year_of
 from stationlab.layout import OBSERVATION_COLUMNS
 from stationlab.operators.decode import decode, layout_from_table
 from stationlab.operators.filters import mask_missing
+from stationlab.operators.profiles import dedupe
 from stationlab.session import scratch_path, spread
 from stationlab.sources.tables import load_table, table_path
 
@@ -44,9 +45,9 @@ def save_history(
     every = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), sources)
     every = every.select(*[c for c in HISTORY_COLUMNS if c in every.columns], *[F.lit(None).cast("double").alias(c) for c in HISTORY_COLUMNS if c not in every.columns])
     decade = (F.floor(year_of() / 10) * 10).cast("int")
-    dated = every.where(F.col("ObservationDate").isNotNull()).distinct().withColumn("Decade", decade)
-    # Rows of a decade are in many tasks after the distinct; a few large files per decade are written all the same.
-    dated.repartition("Decade", F.year("ObservationDate"), F.month("ObservationDate")).write.mode(mode).partitionBy("Decade").parquet(history_path)
+    dated = dedupe(every.where(F.col("ObservationDate").isNotNull())).withColumn("Decade", decade)
+    # Rows of a decade are in many tasks by now.  Rebalanced, they are written as files of a fair size, however many a decade has.
+    dated.hint("rebalance", "Decade").write.mode(mode).partitionBy("Decade").parquet(history_path)
     every.where(F.col("ObservationDate").isNull()).write.mode(mode).parquet(undated_path)
 
 

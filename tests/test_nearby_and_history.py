@@ -3,15 +3,17 @@
 import collections
 import datetime as dt
 import math
+import os
 import random
 import statistics
 
 import pytest
 from pyspark.sql import functions as F
 
-from stationlab.layout import OBSERVATION_LAYOUT
+from stationlab.layout import OBSERVATION_LAYOUT, OBSERVATION_SCHEMA
 from stationlab.operators import nearby
 from stationlab.plans import archive, history
+from tests.support import tables_dir
 
 SCHEMA = "WeatherStation string, WBAN string, Latitude double, Longitude double, ObservationDate date, AirTemperature double, VisibilityDistance int"
 START = dt.date(1963, 1, 1)
@@ -147,3 +149,21 @@ def test_archive_of_another_layout(spark, odd):
     got = archive.decode_with_layout_variants(spark, odd)
     assert got.columns == [spec[1] for spec in layout] and want
     assert collections.Counter(map(tuple, got.collect())) == want
+
+
+def test_history_of_one_month_is_written_by_several_tasks(spark, tmp_path):
+    """Made-up observations of a single day, far more than a task should write."""
+    one = {"string": F.col("id").cast("string"), "date": F.lit("1961-02-03").cast("date")}
+    rows = spark.range(0, 40000, 1, 4)
+    rows.select(*[one.get(c.dataType.typeName(), F.col("id") % 90).cast(c.dataType).alias(c.name) for c in OBSERVATION_SCHEMA]).write.parquet(f"{tmp_path}/held")
+    layout = os.path.join(tables_dir("sf0.001"), "record_layout.parquet")
+    sizes = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "50KB", "spark.sql.adaptive.coalescePartitions.minPartitionSize": "10KB"}
+    for key, size in sizes.items():
+        spark.conf.set(key, size)
+    try:
+        history.save_history(spark, [], (f"{tmp_path}/held", layout), f"{tmp_path}/all", f"{tmp_path}/undated")
+    finally:
+        for key in sizes:
+            spark.conf.unset(key)
+    assert len(list((tmp_path / "all" / "Decade=1960").glob("part-*"))) > 1
+    assert spark.read.parquet(f"{tmp_path}/all").count() == 40000

@@ -61,8 +61,12 @@ def test_late_lines_windows_are_bounded_by_blocks(spark):
     assert "hashpartitioning(source_file#" in p and "block" in p
 
 
+def nodes(df):
+    return [line.split("(")[0].strip(" +-:*") for line in plan(df).splitlines()]
+
+
 def test_repeats_are_removed_after_the_shuffle_and_not_per_input_split(spark, obs):
-    nodes = [line.split("(")[0].strip(" +-:*") for line in plan(operators.dedupe(obs)).splitlines()]
-    exchange = next(i for i, n in enumerate(nodes) if n.startswith("Exchange"))
-    assert sum(n.startswith("Exchange") for n in nodes) == 1
-    assert not any("HashAggregate" in n for n in nodes[exchange:])
+    found = nodes(operators.dedupe(obs))
+    exchange = next(i for i, n in enumerate(found) if n.startswith("Exchange"))
+    assert sum(n.startswith("Exchange") for n in found) == 1
+    assert not any("HashAggregate" in n for n in found[exchange:])
