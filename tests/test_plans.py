@@ -70,3 +70,9 @@ def test_repeats_are_removed_after_the_shuffle_and_not_per_input_split(spark, ob
     exchange = next(i for i, n in enumerate(found) if n.startswith("Exchange"))
     assert sum(n.startswith("Exchange") for n in found) == 1
     assert not any("HashAggregate" in n for n in found[exchange:])
+
+
+def test_merged_decades_lose_repeats_after_the_shuffle(spark):
+    found = nodes(archive.merge_decade_datasets(spark, tables_dir("sf0.001")))
+    exchange = next(i for i, n in enumerate(found) if n.startswith("Exchange"))
+    assert any("HashAggregate" in n for n in found[:exchange]) and not any("HashAggregate" in n for n in found[exchange:])
