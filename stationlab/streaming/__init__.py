@@ -3,7 +3,8 @@
 Every stream keeps its progress in a checkpoint folder, so a stopped query
 restarted with the same checkpoint resumes where it stopped: file sources
 remember which files they have read, sinks are idempotent per micro-batch,
-and aggregation state is restored from the state store.
+and state is restored: seen lines and open days from the state store, running
+aggregates from their current result.
 """
 
 from stationlab.streaming.aggregates import (

@@ -1,15 +1,15 @@
 """Streaming aggregates over observation files that keep arriving.
 
-Running aggregates use update mode: each micro-batch brings the groups it
-changed.  They are merged into the current result, which two folders hold in
-turn: a batch reads the folder of the batch before it and replaces the other
-one.  A batch replayed after a failure finds the same input again, and the
-number of files stays the same however long the stream runs.
+Running aggregates hold their state in the current result: each micro-batch is
+aggregated once and merged into it.  Two folders hold that result in turn: a
+batch reads the folder of the batch before it and replaces the other one.  A
+batch replayed after a failure finds the same input again, so nothing is counted
+twice, and the number of files stays the same however long the stream runs.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stationlab.functions.fields import is_usable, valid_temperature, year_of
 from stationlab.layout import MISSING_CODES, OBSERVATION_SCHEMA
-from stationlab.operators.filters import in_month
+from stationlab.operators.filters import in_month, low_visibility
 from stationlab.operators.visibility import low_visibility_counts
 from stationlab.sources.files import path_exists
 
@@ -33,17 +33,15 @@ def _result_folder(dest: str, batch_id: int) -> str:
     return f"{dest.rstrip('/')}/current-{batch_id % 2}"
 
 
-def _merge_into(dest: str, keys: Sequence[str]):
-    """A batch function that replaces changed groups in the current result."""
+def _merge_into(dest: str, aggregate: Callable[[DataFrame], DataFrame], merge: Callable[[DataFrame], DataFrame]):
+    """A batch function that merges the groups of new rows into the current result."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark, before = batch.sparkSession, _result_folder(dest, batch_id - 1)
+        result = aggregate(batch)
         if batch_id > 0 and path_exists(spark, before):
-            same = [F.col(f"old.{k}").eqNullSafe(F.col(f"new.{k}")) for k in keys]
-            old = spark.read.parquet(before).drop("batch_id")
-            kept = old.alias("old").join(batch.select(*keys).alias("new"), same, "left_anti")
-            batch = kept.unionByName(batch)
-        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(_result_folder(dest, batch_id))
+            result = merge(spark.read.parquet(before).drop("batch_id").unionByName(result))
+        result.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(_result_folder(dest, batch_id))
 
     return write
 
@@ -61,11 +59,17 @@ def _claim(spark: SparkSession, dest: str, checkpoint: str) -> None:
 
 
 def _start(
-    df: DataFrame, dest: str, checkpoint: str, keys: Sequence[str], available_now: bool, interval: str | None
+    rows: DataFrame,
+    dest: str,
+    checkpoint: str,
+    aggregate: Callable[[DataFrame], DataFrame],
+    merge: Callable[[DataFrame], DataFrame],
+    available_now: bool,
+    interval: str | None,
 ) -> StreamingQuery:
-    _claim(df.sparkSession, dest, checkpoint)
-    writer = df.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-    writer = writer.foreachBatch(_merge_into(dest, keys))
+    _claim(rows.sparkSession, dest, checkpoint)
+    writer = rows.writeStream.option("checkpointLocation", checkpoint)
+    writer = writer.foreachBatch(_merge_into(dest, aggregate, merge))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval or "1 minute")
     return writer.start()
 
@@ -90,11 +94,16 @@ def start_low_visibility_counts(
 ) -> StreamingQuery:
     """Keep low-visibility counts per station, distance and year current as files arrive.
 
-    The same operator as the batch job runs on the stream; late rows simply
-    update their group's count.
+    The same operator as the batch job runs on each batch; late rows simply
+    add to their group's count.
     """
-    counts = low_visibility_counts(_observation_stream(spark, source_dir, max_files_per_trigger), below)
-    return _start(counts, dest, checkpoint, LOW_VISIBILITY_KEYS, available_now, interval)
+    rows = _observation_stream(spark, source_dir, max_files_per_trigger)
+    rows = low_visibility(rows, below).select("WeatherStation", "VisibilityDistance", "ObservationDate")
+
+    def merge(counts: DataFrame) -> DataFrame:
+        return counts.groupBy(*LOW_VISIBILITY_KEYS).agg(F.sum("count").alias("count"))
+
+    return _start(rows, dest, checkpoint, lambda batch: low_visibility_counts(batch, below), merge, available_now, interval)
 
 
 LOW_VISIBILITY_KEYS = ("WeatherStation", "VisibilityDistance", "Year")
@@ -112,15 +121,21 @@ def start_month_summary(
 ) -> StreamingQuery:
     """Keep, per year, the number of ``month`` rows for every valid temperature value (and for none).
 
-    The state holds one count per year and distinct temperature value.
-    Temperatures are tenths of a degree, so that state has a fixed upper
+    The result holds one count per year and distinct temperature value.
+    Temperatures are tenths of a degree, so it has a fixed upper
     size however long the stream runs, and it is enough to recover the
     count, mean, exact median and deviation (``month_summary_from_counts``).
     """
     rows = in_month(_observation_stream(spark, source_dir, max_files_per_trigger), month)
     keyed = rows.select(year_of().alias("Year"), F.when(valid_temperature(), F.col("AirTemperature")).alias("temp"))
-    counts = keyed.groupBy("Year", "temp").agg(F.count(F.lit(1)).alias("n"))
-    return _start(counts, dest, checkpoint, MONTH_COUNT_KEYS, available_now, interval)
+
+    def count(batch: DataFrame) -> DataFrame:
+        return batch.groupBy(*MONTH_COUNT_KEYS).agg(F.count(F.lit(1)).alias("n"))
+
+    def merge(counts: DataFrame) -> DataFrame:
+        return counts.groupBy(*MONTH_COUNT_KEYS).agg(F.sum("n").alias("n"))
+
+    return _start(keyed, dest, checkpoint, count, merge, available_now, interval)
 
 
 MONTH_COUNT_KEYS = ("Year", "temp")
@@ -185,12 +200,17 @@ def start_latest_conditions(
     rows = rows.where(F.col("ObservationDate").isNotNull() & F.col("ObservationHour").isNotNull())
     time = (F.col("ObservationDate").alias("date"), F.col("ObservationHour").alias("hour"))
     visibility = F.when(is_usable("VisibilityDistance", MISSING_CODES["VisibilityDistance"]), F.col("VisibilityDistance"))
-    latest = rows.groupBy(*LATEST_KEYS).agg(
-        F.max(F.struct(*time)).alias("latest"),
-        F.max(F.when(valid_temperature(), F.struct(*time, (-F.col("AirTemperature")).alias("less")))).alias("temperature"),
-        F.max(F.when(visibility.isNotNull(), F.struct(*time, (-visibility).alias("less")))).alias("visibility"),
-    )
-    return _start(latest, dest, checkpoint, LATEST_KEYS, available_now, interval)
+    measures = {
+        "latest": F.struct(*time),
+        "temperature": F.when(valid_temperature(), F.struct(*time, (-F.col("AirTemperature")).alias("less"))),
+        "visibility": F.when(visibility.isNotNull(), F.struct(*time, (-visibility).alias("less"))),
+    }
+
+    def greatest(seen: DataFrame) -> DataFrame:
+        return seen.groupBy(*LATEST_KEYS).agg(*[F.max(name).alias(name) for name in measures])
+
+    seen = rows.select(*LATEST_KEYS, *[value.alias(name) for name, value in measures.items()])
+    return _start(seen, dest, checkpoint, greatest, greatest, available_now, interval)
 
 
 def latest_conditions(state: DataFrame) -> DataFrame:

@@ -156,3 +156,8 @@ def test_equal_temperatures_have_no_deviation(spark):
     rows = {r.Year: r for r in month_summary_from_counts(counts).collect()}
     assert (rows[1961].cnt, rows[1961].AvgTemp, rows[1961].sd) == (7, 25.3, 0.0)
     assert (rows[1962].cnt, rows[1962].AvgTemp, rows[1962].sd) == (1, None, None)
+
+
+def test_low_visibility_counts_keep_their_state_in_the_result_only(spark):
+    out = run_twice(spark, start_low_visibility_counts, observation_rows())
+    assert not os.path.exists(out.replace("/out", "/ck/state"))
