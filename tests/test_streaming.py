@@ -20,6 +20,7 @@ from stationlab.streaming import (
     start_low_visibility_counts,
     start_month_summary,
 )
+from stationlab.streaming.aggregates import latest_conditions, start_latest_conditions
 from stationlab.streaming.ingest import ARCHIVE_LINE_SCHEMA
 from tests.support import assert_same_rows, spark_rows, tables_dir
 
@@ -161,3 +162,14 @@ def test_equal_temperatures_have_no_deviation(spark):
 def test_low_visibility_counts_keep_their_state_in_the_result_only(spark):
     out = run_twice(spark, start_low_visibility_counts, observation_rows())
     assert not os.path.exists(out.replace("/out", "/ck/state"))
+
+
+def test_latest_conditions_keep_their_state_in_the_result_only(spark):
+    first, second = observation_rows()
+    out = run_twice(spark, start_latest_conditions, [second, first, second])
+    assert not os.path.exists(out.replace("/out", "/ck/state"))
+    got = {r.WeatherStation: r for r in latest_conditions(latest_rows(spark, out)).collect()}
+    assert (got["A"].last_date, got["A"].AirTemperature, got["A"].VisibilityDistance) == (D(1961, 2, 2), 2.5, 150)
+    assert (got["B"].last_date, got["B"].AirTemperature, got["B"].VisibilityDistance) == (D(1962, 2, 5), 7.5, 0)
+    # Two rows share the latest time: the lower temperature counts, and neither has a known visibility.
+    assert (got["C"].AirTemperature, got["C"].VisibilityDistance) == (-0.5, None)
