@@ -173,3 +173,8 @@ def test_latest_conditions_keep_their_state_in_the_result_only(spark):
     assert (got["B"].last_date, got["B"].AirTemperature, got["B"].VisibilityDistance) == (D(1962, 2, 5), 7.5, 0)
     # Two rows share the latest time: the lower temperature counts, and neither has a known visibility.
     assert (got["C"].AirTemperature, got["C"].VisibilityDistance) == (-0.5, None)
+
+
+def test_month_summary_keeps_its_state_in_the_result_only(spark):
+    out = run_twice(spark, start_month_summary, observation_rows())
+    assert not os.path.exists(out.replace("/out", "/ck/state"))
