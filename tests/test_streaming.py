@@ -21,7 +21,7 @@ from stationlab.streaming import (
     start_month_summary,
 )
 from stationlab.streaming.aggregates import latest_conditions, start_latest_conditions
-from stationlab.streaming.ingest import ARCHIVE_LINE_SCHEMA
+from stationlab.streaming.ingest import ARCHIVE_LINE_SCHEMA, SEEN_LINES_STORE
 from tests.support import assert_same_rows, spark_rows, tables_dir
 
 D = dt.date
@@ -178,3 +178,14 @@ def test_latest_conditions_keep_their_state_in_the_result_only(spark):
 def test_month_summary_keeps_its_state_in_the_result_only(spark):
     out = run_twice(spark, start_month_summary, observation_rows())
     assert not os.path.exists(out.replace("/out", "/ck/state"))
+
+
+def test_line_dedupe_looks_each_line_up_once(spark):
+    root = tempfile.mkdtemp(prefix="stationlab-stream-")
+    rows = spark.range(1000).selectExpr("'a' source_file", "id line_no", "string(id) line")
+    rows.write.parquet(f"{root}/in")
+    settings = {key: spark.conf.get(key, None) for key in SEEN_LINES_STORE}
+    query = start_line_dedupe(spark, f"{root}/in", f"{root}/out", f"{root}/ck")
+    query.awaitTermination()
+    assert {key: spark.conf.get(key, None) for key in SEEN_LINES_STORE} == settings
+    assert query.lastProgress["stateOperators"][0]["customMetrics"]["rocksdbGetCount"] == 1000
