@@ -73,7 +73,9 @@ def ingest_lines(
         decoded = lines.sparkSession.read.parquet(paths["parquet"])
     for name, path in paths.items():
         if name != "parquet":
-            save_layout(decoded, path, name, mode)
+            # One task writes the single file; it reads the Parquet copy itself instead of larger shuffled rows.
+            copied = decoded.coalesce(1) if name == "csv-single" and "parquet" in paths else decoded
+            save_layout(copied, path, name, mode)
     return paths
 
 

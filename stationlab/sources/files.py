@@ -113,8 +113,9 @@ def write_table(
 
     ``single_file`` writes exactly one part file.  It shuffles every row into
     one task for the write only (``repartition(1)``), so the scan and the
-    decoding upstream keep their parallelism; ``coalesce(1)`` would run them
-    in one task as well.
+    decoding upstream keep their parallelism.  A table that is only read from
+    Parquet is better passed as ``df.coalesce(1)``: the task then reads the
+    compact columns itself, a fraction of the shuffled rows.
 
     ``min_parts`` asks for at least that many part files.  Input that
     already arrives in that many splits (any large table) is written as it
@@ -123,7 +124,7 @@ def write_table(
     if fmt not in FORMATS:
         raise ValueError(f"unknown format {fmt!r}")
     if single_file:
-        df = df.repartition(1)
+        df = df if df.rdd.getNumPartitions() == 1 else df.repartition(1)
     elif min_parts is not None and df.rdd.getNumPartitions() < min_parts:
         df = df.repartition(min_parts)
     if fmt == "csv":

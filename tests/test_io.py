@@ -265,3 +265,20 @@ def test_empty_archive_empties_its_decade_and_months_get_few_files(spark, obs):
     write_partitioned(obs.repartition(16), by_month)
     folders = glob.glob(f"{by_month}/Year=*/Month=*")
     assert len(glob.glob(f"{by_month}/Year=*/Month=*/part-*")) <= 2 * len(folders)
+
+
+def stages_of_jobs(spark, group):
+    tracker = spark.sparkContext.statusTracker()
+    return [len(tracker.getJobInfo(job).stageIds) for job in tracker.getJobIdsForGroup(group)]
+
+
+def test_single_file_copy_of_a_saved_table_is_not_shuffled(spark, tmp_path):
+    lines = spark.range(0, 1000, 1, spark.sparkContext.defaultParallelism).selectExpr("repeat('1', 105) line")
+    spark.sparkContext.setJobGroup("single-copy", "")
+    try:
+        paths = jobs.ingest_lines(lines, str(tmp_path), ("parquet", "csv-single"))
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert set(stages_of_jobs(spark, "single-copy")) == {1}
+    assert len(glob.glob(f"{paths['csv-single']}/part-*")) == 1
+    assert jobs.read_layout(spark, paths["csv-single"], "csv-single").count() == 1000
