@@ -57,7 +57,7 @@ CSV_LZ4_ROUNDTRIP_SQL = _ALL_OBSERVATIONS_SQL
 def csv_single_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Observations saved as CSV in exactly one part file and read back."""
     path = scratch_path(spark, "csv-single")
-    write_table(_observations(spark, tables_dir), path, "csv", single_file=True)
+    write_table(_observations(spark, tables_dir).coalesce(1), path, "csv", single_file=True)
     return read_table(spark, path, "csv", schema=OBSERVATION_SCHEMA)
 
 

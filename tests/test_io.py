@@ -13,7 +13,7 @@ from pyspark.sql.utils import AnalysisException
 from stationlab.layout import DECLARED_SCHEMA, OBSERVATION_COLUMNS, OBSERVATION_SCHEMA
 from stationlab.operators.conform import conform
 from stationlab.plans import jobs
-from stationlab.plans.storage import json_conform_inferred, json_roundtrip, read_copies, read_partitioned, save_copies, write_partitioned
+from stationlab.plans.storage import csv_single_file, json_conform_inferred, json_roundtrip, read_copies, read_partitioned, save_copies, write_partitioned
 from stationlab.plans.temperature import save_month_summary
 from stationlab.sources.files import convert, read_records, read_table, write_table
 from tests.support import tables_dir
@@ -282,3 +282,13 @@ def test_single_file_copy_of_a_saved_table_is_not_shuffled(spark, tmp_path):
     assert set(stages_of_jobs(spark, "single-copy")) == {1}
     assert len(glob.glob(f"{paths['csv-single']}/part-*")) == 1
     assert jobs.read_layout(spark, paths["csv-single"], "csv-single").count() == 1000
+
+
+def test_single_file_round_trip_is_not_shuffled(spark, sf001):
+    spark.sparkContext.setJobGroup("single-trip", "")
+    try:
+        rows = csv_single_file(spark, sf001)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert set(stages_of_jobs(spark, "single-trip")) == {1}
+    assert len(rows.inputFiles()) == 1
