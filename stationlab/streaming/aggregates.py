@@ -198,19 +198,43 @@ def start_latest_conditions(
     """
     rows = _observation_stream(spark, source_dir, max_files_per_trigger)
     rows = rows.where(F.col("ObservationDate").isNotNull() & F.col("ObservationHour").isNotNull())
-    time = (F.col("ObservationDate").alias("date"), F.col("ObservationHour").alias("hour"))
     visibility = F.when(is_usable("VisibilityDistance", MISSING_CODES["VisibilityDistance"]), F.col("VisibilityDistance"))
-    measures = {
-        "latest": F.struct(*time),
-        "temperature": F.when(valid_temperature(), F.struct(*time, (-F.col("AirTemperature")).alias("less"))),
-        "visibility": F.when(visibility.isNotNull(), F.struct(*time, (-visibility).alias("less"))),
-    }
+    seen = rows.select(
+        *LATEST_KEYS,
+        F.col("ObservationDate").alias("date"),
+        F.col("ObservationHour").alias("hour"),
+        F.when(valid_temperature(), -F.col("AirTemperature")).alias("temperature"),
+        (-visibility).alias("visibility"),
+    )
+
+    def greatest(states: DataFrame) -> DataFrame:
+        return states.groupBy(*LATEST_KEYS).agg(*[F.max(name).alias(name) for name in ("latest", *LATEST_MEASURES)])
+
+    def newest(batch: DataFrame) -> DataFrame:
+        time = (F.col("date"), F.col("hour"))
+        states = [F.when(F.col(m).isNotNull(), F.struct(*time, F.col(m).alias("less"))).alias(m) for m in LATEST_MEASURES]
+        return greatest(rows_at_latest_times(batch).select(*LATEST_KEYS, F.struct(*time).alias("latest"), *states))
+
+    return _start(seen, dest, checkpoint, newest, greatest, available_now, interval)
 
-    def greatest(seen: DataFrame) -> DataFrame:
-        return seen.groupBy(*LATEST_KEYS).agg(*[F.max(name).alias(name) for name in measures])
 
-    seen = rows.select(*LATEST_KEYS, *[value.alias(name) for name, value in measures.items()])
-    return _start(seen, dest, checkpoint, greatest, greatest, available_now, interval)
+LATEST_MEASURES = ("temperature", "visibility")
+
+
+def rows_at_latest_times(batch: DataFrame) -> DataFrame:
+    """The rows at their site's latest time, or at the latest time at which a measure is known.
+
+    Spark sorts all rows to find the greatest struct of a group, but not to find
+    the greatest number.  So times are compared as numbers first, and only the few
+    rows at those times are left to compare whole.  One short row per site is broadcast.
+    """
+    time = F.unix_date("date").cast("bigint") * F.lit(2**32) + F.col("hour")
+    known = [F.max(F.when(F.col(m).isNotNull(), time)).alias(f"{m}_time") for m in LATEST_MEASURES]
+    times = batch.groupBy(*LATEST_KEYS).agg(F.max(time).alias("latest_time"), *known)
+    same_site = [F.col(f"row.{key}").eqNullSafe(F.col(f"site.{key}")) for key in LATEST_KEYS]
+    at_latest = time.isin(F.col("latest_time"), *[F.col(f"{m}_time") for m in LATEST_MEASURES])
+    joined = batch.alias("row").join(F.broadcast(times.alias("site")), same_site)
+    return joined.where(at_latest).select("row.*")
 
 
 def latest_conditions(state: DataFrame) -> DataFrame:

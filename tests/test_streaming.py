@@ -20,7 +20,7 @@ from stationlab.streaming import (
     start_low_visibility_counts,
     start_month_summary,
 )
-from stationlab.streaming.aggregates import latest_conditions, start_latest_conditions
+from stationlab.streaming.aggregates import latest_conditions, rows_at_latest_times, start_latest_conditions
 from stationlab.streaming.ingest import ARCHIVE_LINE_SCHEMA, SEEN_LINES_STORE
 from tests.support import assert_same_rows, spark_rows, tables_dir
 
@@ -175,6 +175,18 @@ def test_latest_conditions_keep_their_state_in_the_result_only(spark):
     assert (got["C"].AirTemperature, got["C"].VisibilityDistance) == (-0.5, None)
 
 
+def test_latest_conditions_compare_few_rows_whole(spark):
+    # Made-up times at two sites, one without a WBAN number; temperatures and visibilities are held negated.
+    early = [("A", wban, D(1950, 1, 1 + i), 0, -1.0, -1) for wban in ("1", None) for i in range(20)]
+    latest = [("A", "1", D(1961, 2, 1), 2300, 4.0, None), ("A", "1", D(1961, 2, 1), 2300, 3.0, None),
+              ("A", "1", D(1961, 2, 2), -1, None, None), ("A", "1", D(1961, 1, 31), 2359, None, -9),
+              ("A", None, D(1961, 2, 1), 0, None, -5), ("A", None, D(1960, 2, 1), 0, 2.0, None)]
+    schema = "WeatherStation string, WBAN string, date date, hour int, temperature double, visibility int"
+    kept = rows_at_latest_times(spark.createDataFrame(early + latest, schema))
+    assert_same_rows(spark_rows(kept), spark_rows(spark.createDataFrame(latest, schema)))
+    assert "Sort" not in kept._jdf.queryExecution().executedPlan().toString()
+
+
 def test_month_summary_keeps_its_state_in_the_result_only(spark):
     out = run_twice(spark, start_month_summary, observation_rows())
     assert not os.path.exists(out.replace("/out", "/ck/state"))
